@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators import delivery, jobs, quality
-from caseflow.plans import monitoring, queue, summary
+from caseflow.plans import dispatch, monitoring, queue, summary, worker
 from caseflow.session import checkpoint_root
 from caseflow.sources.store import TableStore
 from caseflow.sources.tables import CaseTables
@@ -332,3 +332,57 @@ def job_dispatch_gate(spark: SparkSession, folder: str) -> DataFrame:
         "status", F.when(F.col("_p"), F.lit(jobs.RUNNING)).otherwise(F.col("status")))
         .drop("_p"))
     return chosen
+
+
+# --- dispatcher, sync state and worker ----------------------------------------------------
+
+def dispatch_tick(spark: SparkSession, folder: str) -> DataFrame:
+    """The five oldest due C cases: claimed, then queued."""
+    store = run_store(spark, "dispatch_tick")
+    return dispatch.dispatch(_tables(spark, folder), store, DEFAULT_NOW, limit=5)
+
+
+def dispatch_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every due C case in oldest-first order: claimed, then queued, in one pass."""
+    store = run_store(spark, "dispatch_backlog")
+    return dispatch.dispatch(_tables(spark, folder), store, DEFAULT_NOW, limit=None)
+
+
+def outbox_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Queue every due C case as batch 1 of the outbox (no de-duplication)."""
+    t = _tables(spark, folder)
+    picked = dispatch.due_selection(t.cases).select("id", "voc_no")
+    return dispatch.outbox_append(picked, run_store(spark, "outbox_append"), batch_id=1)
+
+
+def claim_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.claim_cases(_tables(spark, folder), run_store(spark, "claim_cases"),
+                                DEFAULT_NOW)
+
+
+def release_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.release_claims(_tables(spark, folder), run_store(spark, "release_claims"))
+
+
+def rescue_stuck(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.rescue_stuck(_tables(spark, folder), run_store(spark, "rescue_stuck"),
+                                 DEFAULT_NOW)
+
+
+def settle_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.settle_outcomes(_tables(spark, folder), run_store(spark, "settle_outcomes"))
+
+
+def sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One pass over the whole backlog through the recorded-answer stand-in receiver."""
+    return dispatch.sync_cycle(_tables(spark, folder), run_store(spark, "sync_cycle"),
+                               DEFAULT_NOW)
+
+
+def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.drain_backlog(_tables(spark, folder), DEFAULT_NOW)
+
+
+def worker_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every queued message through the worker with the recorded answers."""
+    return worker.worker_run(_tables(spark, folder), run_store(spark, "worker_run"), DEFAULT_NOW)

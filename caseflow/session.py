@@ -41,3 +41,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``caseflow`` importable in Python workers (as ``--py-files`` would).
+
+    Jobs that run Python in tasks (delivery, simulations) pickle objects of this
+    package; executors then need the package. It is zipped once per session and shipped
+    with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if spark.conf.get("caseflow.package.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    handle, archive = tempfile.mkstemp(prefix="caseflow-", suffix=".zip")
+    os.close(handle)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("caseflow.package.shipped", "true")
