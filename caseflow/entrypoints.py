@@ -386,3 +386,84 @@ def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def worker_run(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every queued message through the worker with the recorded answers."""
     return worker.worker_run(_tables(spark, folder), run_store(spark, "worker_run"), DEFAULT_NOW)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, folder: str, table: str):
+    from caseflow.sources.tables import SCHEMAS
+    from caseflow.streaming import jobs as streams
+    return streams.stream_source(spark, folder, SCHEMAS[table], file_glob=f"{table}.parquet")
+
+
+def work_item_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the queue through decoding and validation; return the decoded messages."""
+    from caseflow.streaming import jobs as streams
+    store = run_store(spark, "work_item_stream_ingest")
+    query = streams.ingest_work_items(_stream(spark, folder, "work_items"), store,
+                                      store.path("_checkpoint"))
+    query.awaitTermination()
+    return streams.decoded_work_items(store)
+
+
+def latest_note_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream tracking notes into the latest-note table; return the table."""
+    from caseflow.streaming import jobs as streams
+    store = run_store(spark, "latest_note_stream")
+    query = streams.maintain_latest_notes(_stream(spark, folder, "tracking_notes"), store,
+                                          store.path("_checkpoint"))
+    query.awaitTermination()
+    return streams.latest_note_table(store)
+
+
+def settle_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream delivery attempts onto the case sync state; return the state of all cases."""
+    from caseflow.streaming import jobs as streams
+    t = _tables(spark, folder)
+    store = run_store(spark, "settle_stream")
+    query = streams.settle_results(_stream(spark, folder, "send_results"), t.cases, store,
+                                   store.path("_checkpoint"))
+    query.awaitTermination()
+    return streams.settled_state(t.cases, store)
+
+
+def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the worker over the queue as a stream; return one outcome row per message."""
+    from caseflow.streaming import jobs as streams
+    t = _tables(spark, folder)
+    store = run_store(spark, "sync_stream")
+    query = streams.run_worker(_stream(spark, folder, "work_items"), t, store,
+                               store.path("_checkpoint"), DEFAULT_NOW)
+    query.awaitTermination()
+    return streams.worker_results(store)
+
+
+# --- delivery and learning ------------------------------------------------------------------
+
+def soap_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Render and deliver the envelope of every due C case through the stand-in receiver.
+
+    The stand-in answers each case with its latest recorded receiver status (200 when
+    there is none). Answers are stored once and returned: id, http_status, error,
+    finished_at.
+    """
+    from caseflow.functions.render import soap_envelope as envelope
+    from caseflow.sources import transport
+    t = _tables(spark, folder)
+    store = run_store(spark, "soap_delivery")
+    due = dispatch.due_selection(t.cases).select("id")
+    payloads = summary.case_payload_rows(t.cases.join(due, on="id", how="left_semi"), t)
+    requests = (payloads.select("id", envelope(escape=True).alias("envelope"),
+                                F.col("id").alias("idempotency_key"))
+                .join(dispatch.recorded_answers(t.send_results, "id"), on="id", how="left"))
+    answers = transport.deliver(requests, transport.RecordedReceiver(default_status=200), ["id"],
+                                partitions=spark.sparkContext.defaultParallelism)
+    return store.write("answers", answers)
+
+
+def delivery_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the failure-risk model on attempts before 2026 and score the later ones."""
+    from caseflow.plans import risk
+    store = run_store(spark, "delivery_failure_risk")
+    scored = risk.delivery_failure_risk(_tables(spark, folder), model_path=store.path("model"))
+    return store.write("scores", scored)

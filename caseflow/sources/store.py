@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 class TableStore:
@@ -26,10 +27,18 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(conf).exists(path)
+        """Whether table ``name`` has been written (its folder can be read)."""
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException:
+            return False
+        return True
+
+    def read_or_empty(self, name: str, schema) -> DataFrame:
+        """The stored table, or an empty frame of ``schema`` when nothing was written."""
+        if self.exists(name):
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.createDataFrame([], schema)
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read

@@ -90,7 +90,7 @@ class RecordedReceiver:
     default_finished: datetime | None = None
 
     def answer(self, rows: pd.DataFrame) -> pd.DataFrame:
-        present = rows[RECORDED_PRESENT].fillna(False).astype(bool)
+        present = rows[RECORDED_PRESENT].astype("boolean").fillna(False).astype(bool)
         status = rows[RECORDED_STATUS].astype("Int32").where(present, self.default_status)
         error = rows[RECORDED_ERROR].where(present, None)
         finished = rows[RECORDED_FINISHED].where(present, self.default_finished)
