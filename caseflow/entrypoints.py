@@ -379,6 +379,10 @@ def sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
                                DEFAULT_NOW)
 
 
+def sync_state_replay(spark: SparkSession, folder: str) -> DataFrame:
+    return dispatch.replay_sync_state(_tables(spark, folder))
+
+
 def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return dispatch.drain_backlog(_tables(spark, folder), DEFAULT_NOW)
 

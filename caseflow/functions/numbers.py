@@ -37,5 +37,5 @@ def js_number_key(text: str | Column) -> Column:
     hex_value = F.when(
         trimmed.rlike(_HEX) & (F.length(F.ltrim(digits, F.lit("0"))) <= 16),
         F.conv(digits, 16, 10).try_cast("decimal(20,0)"))
-    whole_hex = F.when(hex_value < F.lit(2 ** 63).cast("decimal(20,0)"), hex_value.cast("bigint"))
+    whole_hex = F.when(hex_value < F.lit(str(2 ** 63)).cast("decimal(20,0)"), hex_value.cast("bigint"))
     return F.coalesce(whole_decimal, whole_hex)

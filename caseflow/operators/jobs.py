@@ -69,8 +69,9 @@ def job_start(job_starts: DataFrame, jobs: DataFrame, from_status: str = IN_PROG
 
     A job is started when its current status is exactly ``from_status``; it then moves
     to ``to_status``, which later requests see. So per job only the first request can
-    see the stored status; every later one sees ``to_status``. That makes the sequence
-    a per-job minimum instead of a sequential replay.
+    change anything: later requests see ``to_status`` when the first one started the
+    job, and the stored status otherwise. That makes the sequence a per-job minimum
+    instead of a sequential replay.
     """
     requests = (job_starts.where(F.col("via") == "service")
                 .select("request_id", "requested_at", js_number_key("job_id").alias("job_id")))
@@ -80,8 +81,10 @@ def job_start(job_starts: DataFrame, jobs: DataFrame, from_status: str = IN_PROG
     first = (requests.where(F.col("job_id").isNotNull()).groupBy("job_id")
              .agg(F.min(F.struct("requested_at", "request_id"))["request_id"].alias("_first")))
     joined = joined.join(first, on="job_id", how="left")
-    seen_status = F.when(F.col("request_id") == F.col("_first"), F.col("status")) \
-        .otherwise(F.lit(to_status))
+    first_starts = F.coalesce(F.col("status") == F.lit(from_status), F.lit(False))
+    seen_status = (F.when(F.col("request_id") == F.col("_first"), F.col("status"))
+                   .when(first_starts, F.lit(to_status))
+                   .otherwise(F.col("status")))
     startable = F.coalesce(seen_status == F.lit(from_status), F.lit(False))
     result = (F.when(F.col("job_id").isNull(), F.lit("invalid id"))
               .when(F.col("_found").isNull(), F.lit("Job not found"))

@@ -190,6 +190,33 @@ def sync_cycle(tables: CaseTables, store: TableStore, now: datetime, prefix: str
     return store.write("sync_state", settled)
 
 
+def replay_sync_state(tables: CaseTables) -> DataFrame:
+    """Rebuild each case's sync state from the history of claims and delivery results.
+
+    Claims come from the queue (every message naming a case by UUID, 'IN_PROGRESS' at its
+    queueing time); settles from the receiver's answers (finished attempts, 'COMPLETE' or
+    'ERROR' at their finish). The latest transition per case wins: by time, then a settle
+    over a claim, then the higher message or attempt id. One ``max`` over a struct per
+    case, aggregated map-side, so a hot case is reduced inside each task.
+    """
+    from caseflow.functions.messages import decode_work_item
+    claims = (tables.work_items.dropDuplicates(["msg_id"])
+              .select(decode_work_item("payload")["case_id"].alias("case_id"),
+                      F.struct(F.col("enqueued_at").alias("at"), F.lit(0).alias("kind"),
+                               F.col("msg_id").alias("seq"),
+                               F.lit(IN_PROGRESS).alias("status")).alias("t"))
+              .where(F.col("case_id").isNotNull()))
+    settles = (tables.send_results.dropDuplicates(["attempt_id"])
+               .where(F.col("voc_master_id").isNotNull() & F.col("finished_at").isNotNull())
+               .select(F.col("voc_master_id").alias("case_id"),
+                       F.struct(F.col("finished_at").alias("at"), F.lit(1).alias("kind"),
+                                F.col("attempt_id").alias("seq"),
+                                outcome_label("http_status").alias("status")).alias("t")))
+    latest = claims.unionByName(settles).groupBy("case_id").agg(F.max("t").alias("t"))
+    return latest.select("case_id", F.col("t.status").alias("last_run_status"),
+                         F.col("t.at").alias("last_run_date"))
+
+
 # --- repeated dispatch against a stand-in receiver -----------------------------------------
 
 DRAIN_SCHEMA = T.StructType([
@@ -243,6 +270,28 @@ def drain_backlog(tables: CaseTables, start: datetime, limit: int = 5, rounds: i
 
 
 # DuckDB statements of the dispatcher jobs at the default parameters, used by the tests.
+SYNC_STATE_REPLAY_SQL = """
+WITH parsed AS (
+  SELECT DISTINCT ON (msg_id) msg_id, enqueued_at,
+         CASE WHEN json_valid(payload) THEN payload END AS j FROM work_items),
+claims AS (
+  SELECT lower(json_extract_string(j, '$.vocMasterId')) AS case_id, enqueued_at AS event_at, 0 AS kind,
+         msg_id AS seq, 'IN_PROGRESS' AS status
+  FROM parsed
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.vocMasterId') = 'VARCHAR'
+    AND regexp_full_match(lower(json_extract_string(j, '$.vocMasterId')),
+        '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')),
+settles AS (
+  SELECT voc_master_id AS case_id, finished_at AS event_at, 1 AS kind, attempt_id AS seq,
+         CASE WHEN http_status BETWEEN 200 AND 299 THEN 'COMPLETE' ELSE 'ERROR' END AS status
+  FROM (SELECT DISTINCT ON (attempt_id) * FROM send_results)
+  WHERE voc_master_id IS NOT NULL AND finished_at IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY event_at DESC, kind DESC, seq DESC) AS rn
+  FROM (SELECT * FROM claims UNION ALL SELECT * FROM settles))
+SELECT case_id, status AS last_run_status, event_at AS last_run_date FROM ranked WHERE rn = 1
+"""
+
 _DUE = """coalesce(last_run_date IS NULL OR last_run_date < updated_at
            OR last_run_status IN ('ERROR', 'IN_PROGRESS'), false)"""
 
