@@ -40,7 +40,10 @@ def like_pattern(prefix: str) -> str:
     literal. Spark rejects a backslash before an ordinary character, where it means the
     character itself, so that backslash is dropped.
     """
-    return re.sub(r"\\([^%_\\])", r"\1", prefix) + "%"
+    def unescape(match: re.Match) -> str:
+        escaped = match.group(1)
+        return match.group(0) if escaped in "%_\\" else escaped
+    return re.sub(r"\\(.)", unescape, prefix, flags=re.DOTALL) + "%"
 
 
 def prefix_match(col: str | Column, prefix: str) -> Column:
