@@ -19,15 +19,22 @@ from caseflow.functions.predicates import c
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# Outcomes of the size check, per Spark application and logical plan.
+_BOUNDED: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows``.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the table
-    size; a larger table is returned unmarked and joins by shuffle.
+    size; a larger table is returned unmarked and joins by shuffle. The outcome is kept
+    per logical plan for the rest of the application, so repeated jobs over the same
+    lookup table check it once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _BOUNDED:
+        _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _BOUNDED[key] else df
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

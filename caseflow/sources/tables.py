@@ -113,13 +113,21 @@ def check_schema(stored: T.StructType, declared: T.StructType, source: str) -> N
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
+# Paths whose stored schema was already checked, per Spark application.
+_CHECKED: set[tuple[str, str, str]] = set()
+
+
 def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a whole Parquet table with its declared schema, unordered.
 
-    The stored schema comes from the file footers (metadata only, no data pass). The
-    scan itself keeps Parquet's column pruning and filter pushdown.
+    The stored schema comes from the file footers (metadata only, no data pass) and is
+    checked once per path and application. The scan itself keeps Parquet's column
+    pruning and filter pushdown.
     """
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    key = (spark.sparkContext.applicationId, path, schema.json())
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, schema, path)
+        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
