@@ -7,7 +7,7 @@ and a string member from a number, object or JSON null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.predicates import c, uuid_key
@@ -22,34 +22,37 @@ def encode_work_item(case_id: str | Column = "id", voc_no: str | Column = "voc_n
     return F.to_json(body, {"ignoreNullFields": "false"})
 
 
-def _member(variant: Column, key: str) -> tuple[Column, Column]:
-    """(type name, string value) of a top-level member; the value only for strings."""
-    member = F.variant_get(variant, f"$.{key}", "variant")
-    kind = F.schema_of_variant(member)
-    text = F.when(kind == "STRING", F.variant_get(variant, f"$.{key}", "string"))
-    return kind, text
-
-
-def decode_work_item(payload: str | Column = "payload") -> Column:
-    """Decode a payload into a struct.
+def with_decoded(df: DataFrame, payload: str = "payload", out: str = "_d") -> DataFrame:
+    """Add a struct column ``out`` with the decoded payload.
 
     Fields: ``parse_ok`` (the text is a JSON object), ``voc_master_id`` and ``voc_no``
     (string members unchanged, else null), ``id_kind`` (the JSON type of the id member,
     null when missing), and ``case_id`` (the id lower-cased when it is a UUID in either
     case, else null).
+
+    The text is parsed once into a variant column and the members are read from it in a
+    later projection; Spark does not merge projections when that would repeat a costly
+    expression, so each payload is parsed a single time.
     """
-    variant = F.try_parse_json(c(payload))
-    parse_ok = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
-    id_kind, id_text = _member(variant, ID_KEY)
-    _, no_text = _member(variant, NUMBER_KEY)
-    id_value = F.when(parse_ok, id_text)
-    return F.struct(
-        parse_ok.alias("parse_ok"),
-        id_value.alias("voc_master_id"),
-        F.when(parse_ok, no_text).alias("voc_no"),
-        F.when(parse_ok, id_kind).alias("id_kind"),
-        uuid_key(id_value).alias("case_id"),
-    )
+    parsed = df.withColumn("_variant", F.try_parse_json(F.col(payload)))
+    members = parsed.select(
+        "*",
+        F.variant_get("_variant", f"$.{ID_KEY}", "variant").alias("_id_member"),
+        F.variant_get("_variant", f"$.{NUMBER_KEY}", "variant").alias("_no_member"),
+        F.coalesce(F.schema_of_variant("_variant").startswith("OBJECT<"), F.lit(False))
+        .alias("_is_object"))
+    id_kind = F.schema_of_variant("_id_member")
+    id_text = F.when(F.col("_is_object") & (id_kind == "STRING"),
+                     F.variant_get("_id_member", "$", "string"))
+    no_text = F.when(F.col("_is_object") & (F.schema_of_variant("_no_member") == "STRING"),
+                     F.variant_get("_no_member", "$", "string"))
+    decoded = members.withColumn("_id_text", id_text).withColumn(out, F.struct(
+        F.col("_is_object").alias("parse_ok"),
+        F.col("_id_text").alias("voc_master_id"),
+        no_text.alias("voc_no"),
+        F.when(F.col("_is_object"), id_kind).alias("id_kind"),
+        uuid_key("_id_text").alias("case_id")))
+    return decoded.drop("_variant", "_id_member", "_no_member", "_is_object", "_id_text")
 
 
 def payload_problem(decoded: Column) -> Column:

@@ -199,9 +199,9 @@ def replay_sync_state(tables: CaseTables) -> DataFrame:
     over a claim, then the higher message or attempt id. One ``max`` over a struct per
     case, aggregated map-side, so a hot case is reduced inside each task.
     """
-    from caseflow.functions.messages import decode_work_item
-    claims = (tables.work_items.dropDuplicates(["msg_id"])
-              .select(decode_work_item("payload")["case_id"].alias("case_id"),
+    from caseflow.plans.queue import decoded_messages
+    claims = (decoded_messages(tables.work_items)
+              .select(F.col("_d.case_id").alias("case_id"),
                       F.struct(F.col("enqueued_at").alias("at"), F.lit(0).alias("kind"),
                                F.col("msg_id").alias("seq"),
                                F.lit(IN_PROGRESS).alias("status")).alias("t"))

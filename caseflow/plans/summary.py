@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.messages import decode_work_item
 from caseflow.functions.predicates import ntz, prefix_match
 from caseflow.functions.render import ENVELOPE_FIELDS, soap_envelope, taxonomy_path, unsafe_xml
 from caseflow.operators.case_joins import (
@@ -138,7 +137,8 @@ def case_payload(tables: CaseTables) -> DataFrame:
 
 def queued_case_ids(work_items: DataFrame) -> DataFrame:
     """Distinct case ids named by queued messages (UUIDs, lower-cased)."""
-    decoded = work_items.select(decode_work_item("payload")["case_id"].alias("id"))
+    from caseflow.plans.queue import decoded_messages
+    decoded = decoded_messages(work_items).select(F.col("_d.case_id").alias("id"))
     return decoded.where(F.col("id").isNotNull()).distinct()
 
 

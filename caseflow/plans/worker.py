@@ -86,11 +86,11 @@ def worker_pass(items: DataFrame, state: DataFrame, tables: CaseTables, store: T
     """Run the worker over ``items`` against ``state``.
 
     Returns (results, transitions): one result row per message, and the new sync state
-    of each settled case. The envelope of every ready case is rendered and delivered
-    once, and the answers are stored under ``answers_<tag>`` before anything is derived
-    from them.
+    of each settled case. The triage is stored under ``triage_<tag>`` and the answers
+    under ``answers_<tag>``, so the envelope of every ready case is rendered and
+    delivered once and everything after the send is derived from stored rows.
     """
-    labelled = triage_items(items, state)
+    labelled = store.write(f"triage_{tag}", triage_items(items, state))
     ready = labelled.where(F.col("triage") == "ready").select("msg_id", "case_id")
     cases = tables.cases.join(ready.select(F.col("case_id").alias("id")), on="id",
                               how="left_semi")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from caseflow.functions.messages import decode_work_item, payload_problem
+from caseflow.functions.messages import payload_problem, with_decoded
 from caseflow.operators.delivery import outcome_label
 from caseflow.operators.relational import keyed_update, latest_per_key
 from caseflow.plans.dispatch import STATE_COLUMNS, SYNC_COLUMNS
@@ -69,8 +69,7 @@ def ingest_work_items(items: DataFrame, store: TableStore, checkpoint: str,
     Messages naming a case by UUID go to ``decoded`` (case id lower-cased); the rest go
     to ``quarantine`` with 'invalid' or 'malformed'.
     """
-    decoded = (items.dropDuplicates(["msg_id"])
-               .withColumn("_d", decode_work_item("payload"))
+    decoded = (with_decoded(items).dropDuplicates(["msg_id"])
                .withColumn("_problem", payload_problem(F.col("_d"))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -211,7 +210,7 @@ def run_worker(items: DataFrame, tables: CaseTables, store: TableStore, checkpoi
     unique = items.dropDuplicates(["msg_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.withColumn("_d", decode_work_item("payload"))
+        decoded = with_decoded(batch).dropDuplicates(["msg_id"])
         state = current_sync_state(tables.cases, store)
         results, transitions = worker_pass(decoded, state, tables, store, now, receiver,
                                            tag=f"batch_{batch_id}")
