@@ -466,8 +466,8 @@ def soap_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the failure-risk model on attempts before 2026 and score the later ones."""
+    """Train the failure-risk model on attempts before 2026 and score the later ones; the
+    model is kept in the run's folder for later scoring."""
     from caseflow.plans import risk
     store = run_store(spark, "delivery_failure_risk")
-    scored = risk.delivery_failure_risk(_tables(spark, folder), model_path=store.path("model"))
-    return store.write("scores", scored)
+    return risk.delivery_failure_risk(_tables(spark, folder), store)

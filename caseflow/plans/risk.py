@@ -1,7 +1,7 @@
 """Delivery failure risk: learn from past receiver answers which sends will be rejected.
 
 Each delivery attempt is labelled 1 when the receiver gave no answer or a non-2xx code.
-Attempts before a cutoff train a gradient-boosted tree model (Spark ML, distributed);
+Attempts before a cutoff train a random forest (Spark ML, distributed);
 later attempts are scored with a failure probability. Features come only from the case
 tables, the attempt's work item and the labels of training attempts:
 
@@ -21,7 +21,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -32,6 +32,7 @@ from caseflow.functions.render import soap_envelope, unsafe_xml
 from caseflow.operators.asof import asof_latest
 from caseflow.operators.delivery import distinct_attempts, seconds_between
 from caseflow.plans.summary import case_payload
+from caseflow.sources.store import TableStore
 from caseflow.sources.tables import CaseTables
 
 TRAIN_CUTOFF = datetime(2026, 1, 1)
@@ -113,10 +114,11 @@ def risk_pipeline(seed: int = 7) -> Pipeline:
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC),
                                 outputCol="features", handleInvalid="keep")
-    # Shallow, regularised trees: the failure signal is a few strong effects (case
-    # history, status, the note sent), and deeper ensembles overfit small histories.
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3,
-                          minInstancesPerNode=20, subsamplingRate=0.8, seed=seed)
+    # Shallow trees with large leaves: the failure signal is a few strong effects (case
+    # history, status, the note sent), and deeper trees overfit short histories. A forest
+    # grows all its trees level by level in the same passes over the data.
+    model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60,
+                                   maxDepth=5, minInstancesPerNode=20, seed=seed)
     return Pipeline(stages=indexers + [encoder, assembler, model])
 
 
@@ -125,17 +127,24 @@ def _prepared(rows: DataFrame) -> DataFrame:
     return filled.fillna({c: 0.0 for c in NUMERIC})
 
 
-def train_risk_model(tables: CaseTables, model_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Fit on attempts before the cutoff; returns the model and the prepared test rows."""
-    rows = labelled_attempts(tables)
-    is_train = F.col("started_at") < ntz(TRAIN_CUTOFF)
-    featured = _prepared(with_history(rows, rows.where(is_train)))
-    train = featured.where(is_train)
-    test = featured.where(~is_train)
-    model = risk_pipeline().fit(train)
+def prepared_attempts(tables: CaseTables) -> DataFrame:
+    """Every attempt with its label and all model features.
+
+    The failure history is computed from the attempt labels alone (a narrow scan), not
+    from the feature rows, so the feature joins run once.
+    """
+    labels = distinct_attempts(tables.send_results).select(
+        "voc_master_id", "started_at", (~success_code("http_status")).cast("int").alias("label"))
+    train = labels.where(F.col("started_at") < ntz(TRAIN_CUTOFF))
+    return _prepared(with_history(labelled_attempts(tables), train))
+
+
+def train_risk_model(featured: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """Fit on the attempts before the cutoff; optionally save the model for later scoring."""
+    model = risk_pipeline().fit(featured.where(F.col("started_at") < ntz(TRAIN_CUTOFF)))
     if model_path:
         model.write().overwrite().save(model_path)
-    return model, test
+    return model
 
 
 def score_attempts(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -145,10 +154,22 @@ def score_attempts(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].cast("double").alias("risk"))
 
 
-def delivery_failure_risk(tables: CaseTables, model_path: str | None = None) -> DataFrame:
-    """Train on attempts before the cutoff and score every later attempt."""
-    model, test = train_risk_model(tables, model_path)
-    return score_attempts(model, test)
+def delivery_failure_risk(tables: CaseTables, store: TableStore | None = None) -> DataFrame:
+    """Train on attempts before the cutoff and score every later attempt.
+
+    The feature table is persisted while the pipeline stages make their passes over it.
+    With a ``store``, the model is saved under ``model`` and the scores are written under
+    ``scores`` and returned from there.
+    """
+    featured = prepared_attempts(tables).persist()
+    try:
+        model = train_risk_model(featured, store.path("model") if store else None)
+        scored = score_attempts(model, featured.where(F.col("started_at") >= ntz(TRAIN_CUTOFF)))
+        if store is None:
+            return scored.checkpoint()
+        return store.write("scores", scored)
+    finally:
+        featured.unpersist()
 
 
 def test_labels(tables: CaseTables) -> DataFrame:
