@@ -87,6 +87,10 @@ def backlog_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.backlog_by_status(_tables(spark, folder))
 
 
+def backlog_age(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.backlog_age(_tables(spark, folder), DEFAULT_NOW)
+
+
 def due_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.due_reason_breakdown(_tables(spark, folder))
 
@@ -200,6 +204,10 @@ def delivery_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_latency_quantiles(t.work_items, t.send_results)
 
 
+def receiver_error_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.receiver_error_trend(_tables(spark, folder).send_results)
+
+
 def keyed_update_rejects(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return delivery.keyed_update_rejects(t.cases, t.send_results)

@@ -7,7 +7,7 @@ often is reduced inside each task instead of landing whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.predicates import COMPLETE, ERROR, success_code
@@ -155,6 +155,39 @@ def keyed_update_rejects(cases: DataFrame, send_results: DataFrame) -> DataFrame
     return rejected.select("voc_master_id", "attempt_id", "http_status")
 
 
+def error_family(http_status: str = "http_status", error: str = "error") -> Column:
+    """Coarse family of a receiver answer: 'ok', '4xx', '5xx', 'other_status', 'timeout',
+    'connection', 'other_transport' or 'no_answer'."""
+    code, err = F.col(http_status), F.coalesce(F.lower(F.col(error)), F.lit(""))
+    return (F.when(success_code(http_status), F.lit("ok"))
+            .when(code.between(400, 499), F.lit("4xx"))
+            .when(code.between(500, 599), F.lit("5xx"))
+            .when(code.isNotNull(), F.lit("other_status"))
+            .when(err.rlike("timedout|timeout"), F.lit("timeout"))
+            .when(err.rlike("econnreset|econnrefused|socket hang up|other side closed"),
+                  F.lit("connection"))
+            .when(err != "", F.lit("other_transport"))
+            .otherwise(F.lit("no_answer")))
+
+
+def receiver_error_trend(send_results: DataFrame) -> DataFrame:
+    """Weekly failure rate of the receiver per error family.
+
+    One row per (week starting Monday, failing family): failures, all attempts of that
+    week, and their ratio. Weekly totals come from a window over the small per-family
+    result, not from a second pass over the attempts.
+    """
+    attempts = distinct_attempts(send_results).select(
+        F.to_date(F.date_trunc("week", "started_at")).alias("week"),
+        error_family().alias("family"))
+    per_family = attempts.groupBy("week", "family").agg(F.count(F.lit(1)).alias("failures"))
+    week_total = F.sum("failures").over(Window.partitionBy("week"))
+    return (per_family.withColumn("attempts", week_total)
+            .where(F.col("family") != "ok")
+            .select("week", "family", "failures", "attempts",
+                    (F.col("failures") / F.col("attempts")).alias("rate")))
+
+
 # DuckDB statements of the reports above, used by the tests.
 DELIVERY_OUTCOME_SQL = """
 SELECT attempt_id, any_value(msg_id) AS msg_id,
@@ -216,3 +249,23 @@ WITH l AS (
   FROM send_results WHERE voc_master_id IS NOT NULL GROUP BY voc_master_id)
 SELECT * FROM l WHERE voc_master_id NOT IN (SELECT id FROM cases)
 """
+
+RECEIVER_ERROR_TREND_SQL = """
+WITH a AS (
+  SELECT CAST(date_trunc('week', started_at) AS DATE) AS week,
+         CASE WHEN http_status BETWEEN 200 AND 299 THEN 'ok'
+              WHEN http_status BETWEEN 400 AND 499 THEN '4xx'
+              WHEN http_status BETWEEN 500 AND 599 THEN '5xx'
+              WHEN http_status IS NOT NULL THEN 'other_status'
+              WHEN regexp_matches(lower(coalesce(error, '')), 'timedout|timeout') THEN 'timeout'
+              WHEN regexp_matches(lower(coalesce(error, '')),
+                   'econnreset|econnrefused|socket hang up|other side closed') THEN 'connection'
+              WHEN coalesce(error, '') <> '' THEN 'other_transport'
+              ELSE 'no_answer' END AS family
+  FROM (SELECT DISTINCT ON (attempt_id) * FROM send_results)),
+f AS (SELECT week, family, count(*) AS failures FROM a GROUP BY week, family),
+t AS (SELECT week, sum(failures) AS attempts FROM f GROUP BY week)
+SELECT f.week, f.family, f.failures, CAST(t.attempts AS BIGINT) AS attempts,
+       f.failures / t.attempts AS rate
+FROM f JOIN t USING (week) WHERE f.family <> 'ok'
+"""

@@ -70,11 +70,12 @@ def keyed_update(table: DataFrame, changes: DataFrame, key: str,
 
     ``changes`` holds at most one row per key. Matched rows take the new values, nulls
     included; other rows keep theirs. Keys with no row in ``table`` are never inserted:
-    they come back as the second result, the rejects.
+    they come back as the second result, the rejects. A change set that is proven small
+    (a claim of a few cases) is broadcast, so the table is updated without a shuffle.
     """
-    renamed = changes.select(c(key).alias(key),
-                             *[c(col).alias(f"_new_{col}") for col in columns],
-                             F.lit(True).alias("_matched"))
+    renamed = bounded_broadcast(changes.select(
+        c(key).alias(key), *[c(col).alias(f"_new_{col}") for col in columns],
+        F.lit(True).alias("_matched")))
     joined = table.join(renamed, on=key, how="left")
     updated = joined.select(
         *[F.when(F.col("_matched"), F.col(f"_new_{name}")).otherwise(F.col(name)).alias(name)

@@ -71,6 +71,26 @@ def blocked_head_of_line(tables: CaseTables, prefix: str = "C", limit: int = 5)
         "oldest_waiting")
 
 
+def backlog_age(tables: CaseTables, now, prefix: str = "C", accuracy: int = 10_000) -> DataFrame:
+    """How long the due prefix cases have waited since their last edit, per due reason.
+
+    One row per reason: cases, oldest_updated_at, and the approximate median and 95th
+    percentile of the age in hours at ``now`` (observed values within 1/accuracy of the
+    exact rank).
+    """
+    from caseflow.functions.predicates import ntz
+    from caseflow.operators.delivery import seconds_between
+    reasons = due_reason_breakdown(tables, prefix)
+    due = due_prefix_cases(tables, prefix).select("id", "updated_at").join(reasons, on="id")
+    age = seconds_between(F.col("updated_at"), ntz(now)) / 3600.0
+    quantiles = F.percentile_approx(age, [0.5, 0.95], accuracy)
+    return (due.groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("cases"), F.min("updated_at").alias("oldest_updated_at"),
+                 quantiles.alias("_q"))
+            .select("reason", "cases", "oldest_updated_at",
+                    F.col("_q")[0].alias("p50_age_hours"), F.col("_q")[1].alias("p95_age_hours")))
+
+
 def unsent_note_changes(tables: CaseTables, prefix: str = "C") -> DataFrame:
     """Not-due prefix cases whose newest note is newer than their last send."""
     cases = tables.cases.where(prefix_match("voc_no", prefix) & ~sync_due()).select(

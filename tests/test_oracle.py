@@ -66,6 +66,7 @@ ORACLES = {
     "settle_outcomes": dispatch.SETTLE_OUTCOMES_SQL,
     "sync_cycle": dispatch.SYNC_CYCLE_SQL,
     "sync_state_replay": dispatch.SYNC_STATE_REPLAY_SQL,
+    "receiver_error_trend": delivery.RECEIVER_ERROR_TREND_SQL,
 }
 
 

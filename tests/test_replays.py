@@ -394,3 +394,19 @@ def test_sync_cycle_second_pass_selects_failures_only(spark, folder, scratch):
     after = first.join(t.cases.drop("last_run_status", "last_run_date"), on="id")
     again = dispatch.due_selection(after).select("id", "last_run_status").collect()
     assert all(r.last_run_status == "ERROR" for r in again)
+
+
+def test_backlog_age(spark, folder):
+    got = {r.reason: r for r in jobs.backlog_age(spark, folder).collect()}
+    reasons = {r.id: r.reason for r in jobs.due_reason_breakdown(spark, folder).collect()}
+    cases = read(folder, "cases").set_index("id")
+    for reason in set(reasons.values()):
+        ids = [i for i, r in reasons.items() if r == reason]
+        ages = sorted(((pd.Timestamp(NOW) - cases.loc[i, "updated_at"]).total_seconds() / 3600.0)
+                      for i in ids)
+        row = got[reason]
+        assert row.cases == len(ids)
+        assert pd.Timestamp(row.oldest_updated_at) == min(cases.loc[i, "updated_at"] for i in ids)
+        for q, v in ((0.5, row.p50_age_hours), (0.95, row.p95_age_hours)):
+            ranks = [k + 1 for k, x in enumerate(ages) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(k - q * len(ages)) for k in ranks) <= 1 + 0.01 * len(ages)
