@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.numbers import js_number_key
 from caseflow.functions.predicates import IN_PROGRESS, ntz
-from caseflow.operators.relational import dense_ids
+from caseflow.operators.relational import NOW, NextId, insert_with_defaults
 
 PENDING = "PENDING"
 RUNNING = "RUNNING"
@@ -49,13 +49,9 @@ def job_create(jobs: DataFrame, requests: DataFrame, now: datetime,
     null; status and creation time take the given defaults; ``is_run`` is left null for
     the table default.
     """
-    top = jobs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"), F.lit(1).alias("_k"))
-    numbered = dense_ids(requests.select("seq", "name"), [F.col("seq").asc()], id_col="_rank")
-    return (numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top), on="_k")
-            .select((F.col("_top") + F.col("_rank")).cast("bigint").alias("id"), "name",
-                    F.lit(status).alias("status"),
-                    F.lit(None).cast("boolean").alias("is_run"),
-                    ntz(now).alias("created_at")))
+    table = jobs.select("id", "name", "status", "is_run", "created_at")
+    defaults = {"id": NextId(["seq"]), "status": status, "created_at": NOW}
+    return insert_with_defaults(table, requests.select("seq", "name"), defaults, now)
 
 
 def _start_message(job_id: str = "job_id", name: str = "name"):

@@ -224,6 +224,24 @@ def set_null_on_delete(child: DataFrame, fk: str, deleted_ids: DataFrame) -> Dat
     return joined.withColumn(fk, cleared).drop("_deleted_key", "_hit")
 
 
+def referential_delete(child: DataFrame, deleted_ids: DataFrame, fk: str,
+                       on_delete: str) -> DataFrame:
+    """Carry a bulk delete of parents (``deleted_ids`` with column ``id``) to a child table.
+
+    ``cascade`` returns the surviving child rows, ``set_null`` the child rows with the
+    key cleared where it named a deleted parent, and ``restrict`` the deleted parents
+    that child rows still refer to (with the number of referring rows), i.e. the
+    deletes the rule blocks.
+    """
+    if on_delete == "cascade":
+        return cascade_delete(child, fk, deleted_ids)
+    if on_delete == "set_null":
+        return set_null_on_delete(child, fk, deleted_ids)
+    if on_delete == "restrict":
+        return restrict_delete_blocked(deleted_ids, child, fk)
+    raise ValueError(f"unknown delete rule {on_delete!r}")
+
+
 # DuckDB statements of the audits, used by the tests.
 ORPHAN_AUDIT_SQL = """
 SELECT 'case_details.voc_master_id' AS child, 'cases.id' AS parent,

@@ -108,3 +108,48 @@ def dense_ids(df: DataFrame, order: Sequence[Column], start_after: Column | int
     return (numbered.join(F.broadcast(offsets), on="_pid")
                     .withColumn(id_col, (start + F.col("_offset") + position + 1).cast("bigint"))
                     .drop("_mid", "_pid", "_offset"))
+
+
+class NextId:
+    """Default for an integer id column: the table's current maximum plus the row's rank."""
+
+    def __init__(self, order: Sequence[str]):
+        self.order = list(order)
+
+
+NOW = object()
+"""Default marker: the insert time passed to ``insert_with_defaults``."""
+
+UUID = object()
+"""Default marker: a new random UUID text per row."""
+
+
+def insert_with_defaults(table: DataFrame, rows: DataFrame, defaults: dict, now) -> DataFrame:
+    """The new rows of an insert, with every column of ``table``.
+
+    Columns present in ``rows`` are kept as given, an explicit null included. Omitted
+    columns take their default: a constant, ``NOW`` (the ``now`` literal), ``UUID`` or
+    ``NextId(order)`` (the largest existing id plus the rank of the row in ``order``,
+    numbered without a single-task sort). Columns without a default are null.
+    """
+    from caseflow.functions.predicates import ntz
+    out = rows
+    for field in table.schema.fields:
+        name = field.name
+        if name in rows.columns:
+            continue
+        default = defaults.get(name)
+        if isinstance(default, NextId):
+            top = table.agg(F.coalesce(F.max(name), F.lit(0)).alias("_top"),
+                            F.lit(1).alias("_k"))
+            out = (dense_ids(out, [F.col(c) for c in default.order], id_col="_rank")
+                   .withColumn("_k", F.lit(1)).join(F.broadcast(top), on="_k")
+                   .withColumn(name, (F.col("_top") + F.col("_rank")).cast(field.dataType))
+                   .drop("_k", "_top", "_rank"))
+        elif default is NOW:
+            out = out.withColumn(name, ntz(now).cast(field.dataType))
+        elif default is UUID:
+            out = out.withColumn(name, F.expr("uuid()").cast(field.dataType))
+        else:
+            out = out.withColumn(name, F.lit(default).cast(field.dataType))
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields])

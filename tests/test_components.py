@@ -156,3 +156,34 @@ def test_no_python_outside_delivery(spark, job):
     df = getattr(jobs, job)(spark, data_dir("sf0.001"))
     df.collect()
     assert not any(node in plan_text(df) for node in PYTHON_NODES)
+
+
+def test_insert_with_defaults_fills_only_omitted_columns(spark):
+    from caseflow.operators.relational import NOW, UUID, NextId, insert_with_defaults
+    table = spark.createDataFrame([(7, "a", "x", None, None)],
+                                  "id long, name string, status string, token string, "
+                                  "created_at timestamp_ntz")
+    rows = spark.createDataFrame([(2, None, "given"), (1, "b", None)],
+                                 "seq long, name string, status string")
+    defaults = {"id": NextId(["seq"]), "status": "PENDING", "token": UUID, "created_at": NOW}
+    out = insert_with_defaults(table, rows, defaults, datetime(2026, 1, 1))
+    got = sorted(out.collect(), key=lambda r: r.id)
+    # Given columns stay as given (an explicit null included); ids follow the largest.
+    assert [(r.id, r.name, r.status) for r in got] == [(8, "b", None), (9, None, "given")]
+    assert all(len(r.token) == 36 and r.created_at == datetime(2026, 1, 1) for r in got)
+    assert out.columns == table.columns
+
+
+def test_referential_delete_rules(spark):
+    from caseflow.operators.quality import referential_delete
+    child = spark.createDataFrame([("c1", "p1"), ("c2", "p2"), ("c3", None), ("c4", "p9")],
+                                  "id string, parent string")
+    deleted = spark.createDataFrame([("p1",), ("p2",)], "id string")
+    assert sorted(r.id for r in referential_delete(child, deleted, "parent", "cascade").collect()) \
+        == ["c3", "c4"]
+    cleared = {r.id: r.parent for r in referential_delete(child, deleted, "parent", "set_null").collect()}
+    assert cleared == {"c1": None, "c2": None, "c3": None, "c4": "p9"}
+    blocked = {r.id: r.refs for r in referential_delete(child, deleted, "parent", "restrict").collect()}
+    assert blocked == {"p1": 1, "p2": 1}
+    with pytest.raises(ValueError):
+        referential_delete(child, deleted, "parent", "ignore")
