@@ -190,9 +190,17 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("settled_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
 
 
-def current_sync_state(cases: DataFrame, store: TableStore) -> DataFrame:
-    """Stored case state with every batch's transitions applied (latest batch wins)."""
+def current_sync_state(cases: DataFrame, store: TableStore,
+                       ids: DataFrame | None = None) -> DataFrame:
+    """Stored case state with every batch's transitions applied (latest batch wins).
+
+    With ``ids`` (a column ``id``) only those cases are rebuilt: a micro-batch needs the
+    state of the cases it names, not of the whole table.
+    """
     log = store.read_or_empty("sync_log", TRANSITION_SCHEMA)
+    if ids is not None:
+        cases = cases.join(ids, on="id", how="left_semi")
+        log = log.join(ids, on="id", how="left_semi")
     latest = latest_per_key(log, ["id"], [F.col("batch_id").desc()]).drop("batch_id")
     updated, _ = keyed_update(cases.select(*STATE_COLUMNS), latest, "id", SYNC_COLUMNS)
     return updated
@@ -211,7 +219,9 @@ def run_worker(items: DataFrame, tables: CaseTables, store: TableStore, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = with_decoded(batch).dropDuplicates(["msg_id"])
-        state = current_sync_state(tables.cases, store)
+        named = (decoded.select(F.col("_d.case_id").alias("id"))
+                 .where(F.col("id").isNotNull()).distinct())
+        state = current_sync_state(tables.cases, store, named)
         results, transitions = worker_pass(decoded, state, tables, store, now, receiver,
                                            tag=f"batch_{batch_id}")
         tag = F.lit(batch_id).cast("bigint")
