@@ -17,11 +17,17 @@ from pyspark.errors import AnalysisException
 
 
 class TableStore:
-    """Named Parquet tables under ``root`` (a shared folder on a cluster)."""
+    """Named Parquet tables under ``root`` (a shared folder on a cluster).
+
+    A store only ever replaces tables it wrote itself: the first write of a name fails
+    if a table of that name already exists, and later writes of the same name by the
+    same store replace it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -47,11 +53,13 @@ class TableStore:
         return reader.parquet(self.path(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return a scan of the stored rows."""
-        writer = df.write.mode("overwrite")
+        """Write table ``name`` (replacing this store's earlier version of it) and return a
+        scan of the stored rows."""
+        writer = df.write.mode("overwrite" if name in self._written else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._written.add(name)
         return self.read(name, like=df)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -25,6 +25,7 @@ def at(hhmm: str) -> datetime:
     return datetime(2024, 1, 1, int(h), int(m))
 
 
+# Case rows made up for the test, one per rule being exercised.
 CASES = [
     # n, voc_no, status, updated, deleted, sub_issue, last run, last status
     (1, "C001", "NEW", "10:00", False, "s1", None, None),           # never sent, two details

@@ -187,3 +187,21 @@ def test_referential_delete_rules(spark):
     assert blocked == {"p1": 1, "p2": 1}
     with pytest.raises(ValueError):
         referential_delete(child, deleted, "parent", "ignore")
+
+
+def test_store_never_replaces_a_table_it_did_not_write(spark, scratch):
+    first = TableStore(spark, scratch)
+    first.write("t", spark.range(3))
+    first.write("t", spark.range(5))
+    assert first.read("t").count() == 5
+    with pytest.raises(Exception):
+        TableStore(spark, scratch).write("t", spark.range(1))
+    assert first.read("t").count() == 5
+
+
+def test_lookup_by_key_flags_missing_rows(spark):
+    from caseflow.operators.relational import lookup_by_key
+    keys = spark.createDataFrame([("a",), ("zz",), ("a",)], "k string")
+    table = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
+    got = sorted((r.k, r.v, r.found) for r in lookup_by_key(keys, table, "k", "id").collect())
+    assert got == [("a", 1, True), ("a", 1, True), ("zz", None, False)]
