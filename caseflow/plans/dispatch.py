@@ -79,7 +79,7 @@ def outbox_append(picked: DataFrame, store: TableStore, batch_id: int,
     """
     rows = outbox_rows(picked, batch_id)
     store.replace_partitions(name, rows, ["batch_id"])
-    return store.read_partition(name, rows, "batch_id", batch_id)
+    return store.read_partition(name, rows, "batch_id", batch_id).select(*rows.columns)
 
 
 def dispatch(tables: CaseTables, store: TableStore, now: datetime, prefix: str = "C",
@@ -181,7 +181,9 @@ def sync_cycle(tables: CaseTables, store: TableStore, now: datetime, prefix: str
         F.concat_ws(":", F.col("id"), F.lit(str(batch_id))).alias("idempotency_key"))
     if receiver is None:
         receiver = tx.RecordedReceiver(default_status=200)
-        requests = requests.join(recorded_answers(tables.send_results, "id"), on="id", how="left")
+        attempts = tables.send_results.join(
+            picked.select(F.col("id").alias("voc_master_id")), on="voc_master_id", how="left_semi")
+        requests = requests.join(recorded_answers(attempts, "id"), on="id", how="left")
     answers = store.write("send_answers", tx.deliver(requests, receiver, ["id"]))
     outcomes = answers.select(
         "id", outcome_label("http_status").alias("last_run_status"),
@@ -259,8 +261,12 @@ def drain_backlog(tables: CaseTables, start: datetime, limit: int = 5, rounds: i
     """
     due = due_selection(tables.cases, prefix)
     head = due.orderBy("updated_at", "id").limit(limit * rounds).select(
-        "id", "updated_at", "last_run_status", "last_run_date")
-    latest = latest_attempt_per_case(tables.send_results).select(
+        "id", "updated_at", "last_run_status", "last_run_date").checkpoint()
+    # The head has at most limit * rounds rows, so broadcasting its ids is bounded.
+    attempts = tables.send_results.join(
+        F.broadcast(head.select(F.col("id").alias("voc_master_id"))), on="voc_master_id",
+        how="left_semi")
+    latest = latest_attempt_per_case(attempts).select(
         F.col("voc_master_id").alias("id"), (~success_code("http_status")).alias("_fails"))
     head = head.join(latest, on="id", how="left").select(
         "*", F.coalesce(F.col("_fails"), F.lit(False)).alias("fails")).drop("_fails")

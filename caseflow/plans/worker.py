@@ -101,7 +101,7 @@ def worker_pass(items: DataFrame, state: DataFrame, tables: CaseTables, store: T
     if receiver is None:
         receiver = tx.RecordedReceiver(default_status=None)
         recorded = answers if answers is not None else recorded_message_answers(
-            tables.send_results)
+            tables.send_results.join(ready.select("msg_id"), on="msg_id", how="left_semi"))
         requests = requests.join(recorded, on="msg_id", how="left")
         present = F.coalesce(F.col(tx.RECORDED_PRESENT), F.lit(False))
     else:
