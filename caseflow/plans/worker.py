@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.messages import payload_problem
-from caseflow.functions.predicates import COMPLETE, ERROR, IN_PROGRESS, ntz, success_code
+from caseflow.functions.predicates import COMPLETE, ERROR, ntz, success_code
 from caseflow.functions.render import soap_envelope
 from caseflow.operators.relational import keyed_update
 from caseflow.plans.dispatch import SYNC_COLUMNS, STATE_COLUMNS

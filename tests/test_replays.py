@@ -410,3 +410,15 @@ def test_backlog_age(spark, folder):
         for q, v in ((0.5, row.p50_age_hours), (0.95, row.p95_age_hours)):
             ranks = [k + 1 for k, x in enumerate(ages) if abs(x - v) < 1e-6]
             assert ranks and min(abs(k - q * len(ages)) for k in ranks) <= 1 + 0.01 * len(ages)
+
+
+def test_drain_law_failing_head_repeats(spark, folder):
+    rounds = {}
+    for r in jobs.drain_backlog(spark, folder).collect():
+        rounds.setdefault(r["round"], []).append((r.id, r.outcome))
+    for number, sends in rounds.items():
+        if len(sends) == 5 and all(outcome == "ERROR" for _, outcome in sends) \
+                and number + 1 in rounds:
+            assert sorted(i for i, _ in rounds[number + 1]) == sorted(i for i, _ in sends)
+    assert all(len(s) <= 5 for s in rounds.values())
+    assert sorted(rounds) == list(range(1, len(rounds) + 1))
