@@ -131,6 +131,25 @@ def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def jdbc_table_scan(spark: SparkSession, url: str, table: str, schema: T.StructType,
+                    properties: dict[str, str] | None = None,
+                    predicates: list[str] | None = None) -> DataFrame:
+    """Read a database table through a JDBC driver that the user puts on the classpath.
+
+    Times are read zone-less, the stored column types must equal the declared ones, and
+    only the declared columns are kept. ``predicates`` (one WHERE clause per partition,
+    for example ranges or hash buckets of the key) split the read over many tasks;
+    without them the whole table comes through a single connection.
+    """
+    options = {"preferTimestampNTZ": "true", **(properties or {})}
+    if predicates:
+        df = spark.read.options(**options).jdbc(url, table, predicates=predicates)
+    else:
+        df = spark.read.options(**options).jdbc(url, table)
+    check_schema(df.schema, schema, table)
+    return df.select(*[f.name for f in schema.fields])
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
