@@ -2,7 +2,9 @@
 
 Decoding runs in the JVM through Spark's variant type: ``try_parse_json`` gives null for
 text that is not JSON, and ``schema_of_variant`` tells a JSON object from other values
-and a string member from a number, object or JSON null.
+and a string member from a number, object or JSON null. The parser stops after the first
+complete value, so an object text must also end with its closing brace (trailing white
+space allowed); text after the object makes the payload invalid.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ def with_decoded(df: DataFrame, payload: str = "payload", out: str = "_d") -> Da
         "*",
         F.variant_get("_variant", f"$.{ID_KEY}", "variant").alias("_id_member"),
         F.variant_get("_variant", f"$.{NUMBER_KEY}", "variant").alias("_no_member"),
-        F.coalesce(F.schema_of_variant("_variant").startswith("OBJECT<"), F.lit(False))
+        F.coalesce(F.schema_of_variant("_variant").startswith("OBJECT<")
+                   & F.col(payload).rlike(r"\}[ \t\n\r]*\z"), F.lit(False))
         .alias("_is_object"))
     id_kind = F.schema_of_variant("_id_member")
     id_text = F.when(F.col("_is_object") & (id_kind == "STRING"),

@@ -205,3 +205,22 @@ def test_lookup_by_key_flags_missing_rows(spark):
     table = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
     got = sorted((r.k, r.v, r.found) for r in lookup_by_key(keys, table, "k", "id").collect())
     assert got == [("a", 1, True), ("a", 1, True), ("zz", None, False)]
+
+
+def test_payload_decoding_is_strict_about_objects(spark):
+    from caseflow.functions.messages import payload_problem, with_decoded
+    # Queue payloads made up for the test, including broken and non-object texts.
+    texts = ['{"vocMasterId":"ABCDEF01-2345-6789-ABCD-EF0123456789","vocNo":"C1"}',
+             ' {"vocMasterId":"abcdef01-2345-6789-abcd-ef0123456789"} \n',
+             '{"vocMasterId":"abcdef01-2345-6789-abcd-ef0123456789"} trailing',
+             '{"vocMasterId":123}', '{"vocMasterId":null}', '{"vocMasterId":""}',
+             '[{"vocMasterId":"x"}]', '"text"', '{"vocMasterId":" abcdef01-2345-6789-abcd-ef0123456789"}',
+             '{"vocMasterId":"abc', None]
+    df = with_decoded(spark.createDataFrame([(t,) for t in texts], "payload string"))
+    got = [(r.parse_ok, r.case_id, r.problem) for r in df.select(
+        "_d.parse_ok", "_d.case_id", payload_problem(F.col("_d")).alias("problem")).collect()]
+    uid = "abcdef01-2345-6789-abcd-ef0123456789"
+    assert got == [(True, uid, None), (True, uid, None), (False, None, "invalid"),
+                   (True, None, "malformed"), (True, None, "invalid"), (True, None, "invalid"),
+                   (False, None, "invalid"), (False, None, "invalid"),
+                   (True, None, "malformed"), (False, None, "invalid"), (False, None, "invalid")]
