@@ -36,9 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write below this folder, so that on a cluster
-    every executor (and a restarted driver) sees the same files.
+    every executor (and a restarted driver) sees the same files. A folder set only with
+    ``SparkContext.setCheckpointDir`` is used when the setting itself is absent.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
