@@ -15,7 +15,7 @@ from caseflow.functions.numbers import js_number_key
 from caseflow.functions.predicates import like_pattern
 from caseflow.functions.render import ENVELOPE_FIELDS, soap_envelope
 from caseflow.operators.relational import dense_ids
-from test_replays import js_number_key as reference_number_key
+from test_replays import js_number_key as expected_number_key
 
 # Text that XML 1.0 can carry (carriage returns are normalised by parsers, so left out).
 XML_TEXT = st.lists(st.characters(blacklist_categories=("Cs",), blacklist_characters="\r",
@@ -38,7 +38,7 @@ def test_escaped_envelope_parses_back(spark, rows):
             assert (body.find(element).text or "") == (value or "")
 
 
-def like_reference(value: str, pattern: str) -> bool:
+def like_expected(value: str, pattern: str) -> bool:
     """SQL LIKE with backslash escapes, as a regular expression."""
     out, i = [], 0
     while i < len(pattern):
@@ -59,7 +59,7 @@ def test_prefix_match_follows_like(spark, pairs):
     rows = [(value, like_pattern(prefix)) for prefix, value in pairs]
     df = spark.createDataFrame(rows, "value string, pattern string")
     got = [r.m for r in df.select(F.expr("value LIKE pattern").alias("m")).collect()]
-    assert got == [like_reference(v, p) for v, p in rows]
+    assert got == [like_expected(v, p) for v, p in rows]
 
 
 @SLOW
@@ -68,7 +68,7 @@ def test_prefix_match_follows_like(spark, pairs):
 def test_number_parsing_follows_javascript(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.k for r in df.select(js_number_key("t").alias("k")).collect()]
-    assert got == [reference_number_key(t) for t in texts]
+    assert got == [expected_number_key(t) for t in texts]
 
 
 @SLOW
