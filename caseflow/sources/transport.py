@@ -82,14 +82,17 @@ class HttpReceiver:
 class RecordedReceiver:
     """Stand-in receiver answering from recorded answers carried on each row.
 
-    A row without a recorded answer gets ``default_status`` (None means no answer) and
-    the finish time ``default_finished``.
+    A row without a recorded answer (or rows without the recorded columns at all) get
+    ``default_status`` (None means no answer) and the finish time ``default_finished``.
     """
 
     default_status: int | None = 200
     default_finished: datetime | None = None
 
     def answer(self, rows: pd.DataFrame) -> pd.DataFrame:
+        if RECORDED_PRESENT not in rows:
+            rows = rows.assign(**{RECORDED_PRESENT: False, RECORDED_STATUS: None,
+                                  RECORDED_ERROR: None, RECORDED_FINISHED: None})
         present = rows[RECORDED_PRESENT].astype("boolean").fillna(False).astype(bool)
         status = rows[RECORDED_STATUS].astype("Int32").where(present, self.default_status)
         error = rows[RECORDED_ERROR].where(present, None)

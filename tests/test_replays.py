@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from caseflow import entrypoints as jobs
 from caseflow.operators import jobs as job_api, quality
@@ -422,3 +423,17 @@ def test_drain_law_failing_head_repeats(spark, folder):
             assert sorted(i for i, _ in rounds[number + 1]) == sorted(i for i, _ in sends)
     assert all(len(s) <= 5 for s in rounds.values())
     assert sorted(rounds) == list(range(1, len(rounds) + 1))
+
+
+def test_successful_cycle_leaves_nothing_due_and_an_edit_makes_one_due(spark, folder, scratch):
+    from caseflow.sources import transport as tx
+    from caseflow.sources.store import TableStore
+    t = CaseTables(spark, folder)
+    state = dispatch.sync_cycle(t, TableStore(spark, scratch), NOW,
+                                receiver=tx.RecordedReceiver(default_status=200))
+    after = t.cases.drop("last_run_status", "last_run_date").join(state, on="id")
+    assert dispatch.due_selection(after).count() == 0
+    edited_id = after.where(F.col("voc_no").startswith("C")).orderBy("id").first().id
+    edited = after.withColumn("updated_at", F.when(
+        F.col("id") == edited_id, F.lit(NOW + timedelta(hours=1))).otherwise(F.col("updated_at")))
+    assert [r.id for r in dispatch.due_selection(edited).collect()] == [edited_id]
