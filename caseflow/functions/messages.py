@@ -20,8 +20,19 @@ NUMBER_KEY = "vocNo"
 
 def encode_work_item(case_id: str | Column = "id", voc_no: str | Column = "voc_no") -> Column:
     """Compact JSON ``{"vocMasterId":id,"vocNo":voc_no}``, keys in that order, nulls kept."""
-    body = F.struct(c(case_id).alias(ID_KEY), c(voc_no).alias(NUMBER_KEY))
-    return F.to_json(body, {"ignoreNullFields": "false"})
+    return encode_json({ID_KEY: case_id, NUMBER_KEY: voc_no})
+
+
+def encode_json(fields: dict[str, str | Column]) -> Column:
+    """Compact JSON object of the given fields, keys in the given order, nulls kept."""
+    return F.to_json(F.struct(*[c(col).alias(key) for key, col in fields.items()]),
+                     {"ignoreNullFields": "false"})
+
+
+def decode_json(text: str | Column, schema: str) -> Column:
+    """The inverse of ``encode_json`` for a DDL ``schema`` such as ``'a STRING, b INT'``;
+    text that is not a JSON object gives null."""
+    return F.from_json(c(text), schema, {"mode": "PERMISSIVE"})
 
 
 def with_decoded(df: DataFrame, payload: str = "payload", out: str = "_d") -> DataFrame:

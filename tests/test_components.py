@@ -224,3 +224,16 @@ def test_payload_decoding_is_strict_about_objects(spark):
                    (True, None, "malformed"), (True, None, "invalid"), (True, None, "invalid"),
                    (False, None, "invalid"), (False, None, "invalid"),
                    (True, None, "malformed"), (False, None, "invalid"), (False, None, "invalid")]
+
+
+def test_json_messages_round_trip_on_events(spark):
+    from caseflow.functions.messages import decode_json, encode_json
+    events = CaseTables(spark, data_dir("odd")).events
+    encoded = events.select("event_id", encode_json(
+        {"user": "user_id", "type": "event_type", "value": "value"}).alias("m"))
+    decoded = encoded.select("event_id", decode_json("m", "user BIGINT, type STRING, value DOUBLE")
+                             .alias("d"))
+    back = decoded.select("event_id", F.col("d.user").alias("user_id"),
+                          F.col("d.type").alias("event_type"), F.col("d.value").alias("value"))
+    original = events.select("event_id", "user_id", "event_type", "value")
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
