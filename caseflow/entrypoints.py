@@ -38,177 +38,219 @@ def _tables(spark: SparkSession, folder: str) -> CaseTables:
 # --- scans, lookups and summaries -------------------------------------------------------
 
 def case_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole case table with its declared column types, as stored."""
     return _tables(spark, folder).cases
 
 
 def case_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship summary of every C case (duplicates kept), stored and read back."""
     store = run_store(spark, "case_summary")
     return summary.write_case_summary(_tables(spark, folder), store)
 
 
 def changed_case_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored summary for C cases touched since 2026-06-01; return their rows."""
     store = run_store(spark, "changed_case_summary")
     return summary.refresh_case_summary(_tables(spark, folder), store, DEFAULT_SINCE)
 
 
 def case_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """The payload fields of every case: lowest-id mapping and status rows, latest note."""
     return summary.case_payload(_tables(spark, folder))
 
 
 def queued_case_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload fields for exactly the cases that queued messages name."""
     return summary.queued_case_payloads(_tables(spark, folder))
 
 
 def soap_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """The escaped SOAP envelope of every case."""
     return summary.soap_envelopes(_tables(spark, folder), escape=True)
 
 
 def soap_envelope_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The SOAP envelope of every case with values inserted unescaped, byte for byte."""
     return summary.soap_envelopes(_tables(spark, folder), escape=False)
 
 
 def unsafe_xml_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases whose payload values hold XML metacharacters, with the affected elements."""
     return summary.unsafe_xml_payloads(_tables(spark, folder))
 
 
 def summary_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """C cases that the summary repeats, with their detail, mapping and status match counts."""
     return summary.summary_fanout(_tables(spark, folder))
 
 
 def prefix_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases whose number matches the channel prefix 'C' (LIKE rules)."""
     return monitoring.prefix_cases(_tables(spark, folder))
 
 
 def due_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every case change detection picks: unsent, edited since sent, failed or in flight."""
     return monitoring.due_cases(_tables(spark, folder))
 
 
 def backlog_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """C cases per stored sync status, with how many are due."""
     return monitoring.backlog_by_status(_tables(spark, folder))
 
 
 def backlog_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Per due reason: due C cases and how long they have waited since their last edit."""
     return monitoring.backlog_age(_tables(spark, folder), DEFAULT_NOW)
 
 
 def due_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each due C case was picked."""
     return monitoring.due_reason_breakdown(_tables(spark, folder))
 
 
 def blocked_head_of_line(spark: SparkSession, folder: str) -> DataFrame:
+    """The next five-case batch: its ids, how many are retries, and what waits behind it."""
     return monitoring.blocked_head_of_line(_tables(spark, folder))
 
 
 def unsent_note_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """C cases not due whose newest note came after their last send."""
     return monitoring.unsent_note_changes(_tables(spark, folder))
 
 
 def claimed_without_message(spark: SparkSession, folder: str) -> DataFrame:
+    """In-flight cases that no queued message names."""
     return monitoring.claimed_without_message(_tables(spark, folder))
 
 
 def unmapped_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """C cases without a taxonomy match, with the reason."""
     return monitoring.unmapped_cases(_tables(spark, folder))
 
 
 def status_map_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per case status: cases using it and status map rows translating it."""
     return monitoring.status_map_coverage(_tables(spark, folder))
 
 
 def taxonomy_ambiguous_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxonomy key combinations carried by more than one mapping row."""
     return monitoring.taxonomy_ambiguous_keys(_tables(spark, folder))
 
 
 def taxonomy_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each case with every taxonomy row matching its four keys."""
     return monitoring.taxonomy_lookup(_tables(spark, folder))
 
 
 def status_code_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each case with every status map row translating its status."""
     return monitoring.status_code_lookup(_tables(spark, folder))
 
 
 def taxonomy_path(spark: SparkSession, folder: str) -> DataFrame:
+    """The description path of every taxonomy row."""
     return monitoring.taxonomy_paths(_tables(spark, folder))
 
 
 def detail_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail rows per case."""
     return monitoring.detail_fanout(_tables(spark, folder))
 
 
 def busiest_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten case ids with the most tracking notes and their share."""
     return monitoring.busiest_cases(_tables(spark, folder))
 
 
 def latest_note_per_case(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest note of every case id that has notes."""
     return monitoring.latest_note_per_case(_tables(spark, folder))
 
 
 def latest_event_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest event of every user in the event table."""
     return monitoring.latest_event_per_user(_tables(spark, folder))
 
 
 # --- queue ------------------------------------------------------------------------------
 
 def work_item_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue payload of every case."""
     return queue.work_item_encode(_tables(spark, folder))
 
 
 def work_item_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every queued message decoded into case id and number."""
     return queue.work_item_decode(_tables(spark, folder))
 
 
 def duplicate_work_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases queued under several message ids, redelivered copies counted apart."""
     return queue.duplicate_work_items(_tables(spark, folder))
 
 
 def work_item_number_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose case number differs from the named case's number."""
     return queue.work_item_number_mismatch(_tables(spark, folder))
 
 
 def approx_queued_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: messages naming a case, and an estimate of the distinct cases."""
     return queue.approx_queued_cases(_tables(spark, folder))
 
 
 def case_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The current case row for the id of every queued message."""
     return queue.case_lookup(_tables(spark, folder))
 
 
 def work_item_triage(spark: SparkSession, folder: str) -> DataFrame:
+    """The pre-flight label of every queued message against the stored case state."""
     return queue.work_item_triage(_tables(spark, folder))
 
 
 # --- delivery answers ---------------------------------------------------------------------
 
 def delivery_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Success or failure of every delivery attempt from its status code."""
     return delivery.delivery_outcome(_tables(spark, folder).send_results)
 
 
 def delivery_attempts_per_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery history per case: attempts, successes, failures, last answer."""
     return delivery.delivery_attempts_per_case(_tables(spark, folder).send_results)
 
 
 def daily_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: attempts, successes, failures, missing answers, mean duration."""
     return delivery.daily_delivery_stats(_tables(spark, folder).send_results)
 
 
 def failure_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each failing (status code, error) pair with attempts, cases and time span."""
     return delivery.failure_catalog(_tables(spark, folder).send_results)
 
 
 def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases whose latest attempts keep failing, with the streak length."""
     return delivery.failure_streaks(_tables(spark, folder).send_results)
 
 
 def delivery_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate daily median and 95th percentile of queue-to-answer time."""
     t = _tables(spark, folder)
     return delivery.delivery_latency_quantiles(t.work_items, t.send_results)
 
 
 def receiver_error_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly failure rate of the receiver per error family."""
     return delivery.receiver_error_trend(_tables(spark, folder).send_results)
 
 
 def keyed_update_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-attempt outcome keys that name no case."""
     t = _tables(spark, folder)
     return delivery.keyed_update_rejects(t.cases, t.send_results)
 
@@ -216,6 +258,7 @@ def keyed_update_rejects(spark: SparkSession, folder: str) -> DataFrame:
 # --- integrity audits ---------------------------------------------------------------------
 
 def unique_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of primary and unique keys stored in more than one row."""
     t = _tables(spark, folder)
     return quality.unique_key_audit([
         ("cases", "id", t.cases), ("cases", "voc_no", t.cases),
@@ -231,18 +274,22 @@ def _audit_tables(t: CaseTables) -> dict[str, DataFrame]:
 
 
 def column_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing each declared column rule of the case tables."""
     return quality.column_rule_audit(_audit_tables(_tables(spark, folder)))
 
 
 def row_rule_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every case row with the names of the rules it breaks."""
     return quality.row_rule_flags(_tables(spark, folder).cases)
 
 
 def orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan rows and keys for every reference between the case tables."""
     return quality.orphan_audit(_audit_tables(_tables(spark, folder)), quality.CASE_LINKS)
 
 
 def uuid_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UUID key column: canonical, case-folded and malformed values."""
     t = _tables(spark, folder)
     return quality.uuid_key_check([
         ("cases", "id", t.cases), ("cases", "main_voc_master_id", t.cases),
@@ -261,6 +308,7 @@ def cascade_delete_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restrict_delete_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Soft-deleted cases whose delete tracking notes would block."""
     t = _tables(spark, folder)
     deleted = t.cases.where(F.col("is_deleted") == F.lit(True)).select("id", "voc_no")
     blocked = quality.restrict_delete_blocked(deleted, t.tracking_notes, "voc_master_id")
@@ -280,14 +328,17 @@ def set_null_main_case(spark: SparkSession, folder: str) -> DataFrame:
 # --- job API ------------------------------------------------------------------------------
 
 def job_list(spark: SparkSession, folder: str) -> DataFrame:
+    """All jobs with their state."""
     return jobs.job_list(_tables(spark, folder).jobs)
 
 
 def job_id_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every start request's id text read as an integer key, with a validity flag."""
     return jobs.job_id_cast(_tables(spark, folder).job_starts)
 
 
 def job_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The job row for every start request's id."""
     t = _tables(spark, folder)
     return jobs.job_lookup(t.job_starts, t.jobs)
 
@@ -364,20 +415,24 @@ def outbox_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claim_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim every due C case at the default clock; store and return all sync states."""
     return dispatch.claim_cases(_tables(spark, folder), run_store(spark, "claim_cases"),
                                 DEFAULT_NOW)
 
 
 def release_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset every in-flight case so that it is due again; store and return all states."""
     return dispatch.release_claims(_tables(spark, folder), run_store(spark, "release_claims"))
 
 
 def rescue_stuck(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-queue cases in flight for over 15 minutes and restart their clock."""
     return dispatch.rescue_stuck(_tables(spark, folder), run_store(spark, "rescue_stuck"),
                                  DEFAULT_NOW)
 
 
 def settle_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each case's latest delivery outcome onto its sync state."""
     return dispatch.settle_outcomes(_tables(spark, folder), run_store(spark, "settle_outcomes"))
 
 
@@ -388,10 +443,12 @@ def sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_state_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each case's sync state rebuilt from the history of claims and answers."""
     return dispatch.replay_sync_state(_tables(spark, folder))
 
 
 def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat the five-case dispatch each minute against the recorded answers."""
     return dispatch.drain_backlog(_tables(spark, folder), DEFAULT_NOW)
 
 
