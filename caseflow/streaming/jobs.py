@@ -69,11 +69,13 @@ def ingest_work_items(items: DataFrame, store: TableStore, checkpoint: str,
     Messages naming a case by UUID go to ``decoded`` (case id lower-cased); the rest go
     to ``quarantine`` with 'invalid' or 'malformed'.
     """
-    decoded = (with_decoded(items).dropDuplicates(["msg_id"])
-               .withColumn("_problem", payload_problem(F.col("_d"))))
+    unique = items.dropDuplicates(["msg_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        # The batch is decoded once and cached, so the filters below read the cached
+        # columns instead of parsing the payload again.
+        batch = (with_decoded(batch).withColumn("_problem", payload_problem(F.col("_d")))
+                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist())
         good = batch.where(F.col("_problem").isNull()).select(
             "msg_id", "enqueued_at", F.col("_d.case_id").alias("case_id"),
             F.col("_d.voc_no").alias("voc_no"), "batch_id")
@@ -83,7 +85,7 @@ def ingest_work_items(items: DataFrame, store: TableStore, checkpoint: str,
         store.replace_partitions("quarantine", bad, ["batch_id"])
         batch.unpersist()
 
-    return _run(decoded, write, checkpoint, **trigger)
+    return _run(unique, write, checkpoint, **trigger)
 
 
 def decoded_work_items(store: TableStore) -> DataFrame:
