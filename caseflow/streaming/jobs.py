@@ -220,17 +220,22 @@ def run_worker(items: DataFrame, tables: CaseTables, store: TableStore, checkpoi
     unique = items.dropDuplicates(["msg_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = with_decoded(batch).dropDuplicates(["msg_id"])
-        named = (decoded.select(F.col("_d.case_id").alias("id"))
-                 .where(F.col("id").isNotNull()).distinct())
-        state = current_sync_state(tables.cases, store, named)
-        results, transitions = worker_pass(decoded, state, tables, store, now, receiver,
-                                           tag=f"batch_{batch_id}")
-        tag = F.lit(batch_id).cast("bigint")
-        store.replace_partitions("worker_results", results.withColumn("batch_id", tag),
-                                 ["batch_id"])
-        store.replace_partitions("sync_log", transitions.withColumn("batch_id", tag),
-                                 ["batch_id"])
+        # Decoded once and cached: later filters read the cached columns instead of
+        # parsing the payload again.
+        decoded = with_decoded(batch).persist()
+        try:
+            named = (decoded.select(F.col("_d.case_id").alias("id"))
+                     .where(F.col("id").isNotNull()).distinct())
+            state = current_sync_state(tables.cases, store, named)
+            results, transitions = worker_pass(decoded, state, tables, store, now, receiver,
+                                               tag=f"batch_{batch_id}")
+            tag = F.lit(batch_id).cast("bigint")
+            store.replace_partitions("worker_results", results.withColumn("batch_id", tag),
+                                     ["batch_id"])
+            store.replace_partitions("sync_log", transitions.withColumn("batch_id", tag),
+                                     ["batch_id"])
+        finally:
+            decoded.unpersist()
 
     return _run(unique, write, checkpoint, **trigger)
 
