@@ -237,3 +237,26 @@ def test_json_messages_round_trip_on_events(spark):
                           F.col("d.type").alias("event_type"), F.col("d.value").alias("value"))
     original = events.select("event_id", "user_id", "event_type", "value")
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_dispatch_head_is_a_top_k(spark):
+    from caseflow.plans.dispatch import due_selection
+    due = due_selection(CaseTables(spark, data_dir("sf0.001")).cases)
+    head = due.select("id", "updated_at").orderBy("updated_at", "id").limit(5)
+    head.collect()
+    assert "TakeOrderedAndProject" in plan_text(head)
+
+
+@pytest.mark.parametrize("partitions", ["3", "11"])
+def test_summary_does_not_depend_on_partitioning(spark, partitions):
+    tables = CaseTables(spark, data_dir("odd"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    expected = sorted(map(tuple, summary.case_summary(tables).collect()), key=repr)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sorted(map(tuple, summary.case_summary(tables).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == expected
