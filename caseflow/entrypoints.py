@@ -15,11 +15,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.render import soap_envelope as envelope
 from caseflow.operators import delivery, jobs, quality
-from caseflow.plans import dispatch, monitoring, queue, summary, worker
+from caseflow.plans import dispatch, monitoring, queue, risk, summary, worker
 from caseflow.session import checkpoint_root
+from caseflow.sources import transport
 from caseflow.sources.store import TableStore
-from caseflow.sources.tables import CaseTables
+from caseflow.sources.tables import SCHEMAS, CaseTables
+from caseflow.streaming import jobs as streams
 
 # Reference times of the sync jobs: the dispatcher's clock and the summary refresh point.
 DEFAULT_NOW = datetime(2026, 7, 10, 0, 0, 0)
@@ -460,14 +463,11 @@ def worker_run(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming ------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, folder: str, table: str):
-    from caseflow.sources.tables import SCHEMAS
-    from caseflow.streaming import jobs as streams
     return streams.stream_source(spark, folder, SCHEMAS[table], file_glob=f"{table}.parquet")
 
 
 def work_item_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the queue through decoding and validation; return the decoded messages."""
-    from caseflow.streaming import jobs as streams
     store = run_store(spark, "work_item_stream_ingest")
     query = streams.ingest_work_items(_stream(spark, folder, "work_items"), store,
                                       store.path("_checkpoint"))
@@ -477,7 +477,6 @@ def work_item_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_note_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream tracking notes into the latest-note table; return the table."""
-    from caseflow.streaming import jobs as streams
     store = run_store(spark, "latest_note_stream")
     query = streams.maintain_latest_notes(_stream(spark, folder, "tracking_notes"), store,
                                           store.path("_checkpoint"))
@@ -487,7 +486,6 @@ def latest_note_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def settle_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream delivery attempts onto the case sync state; return the state of all cases."""
-    from caseflow.streaming import jobs as streams
     t = _tables(spark, folder)
     store = run_store(spark, "settle_stream")
     query = streams.settle_results(_stream(spark, folder, "send_results"), t.cases, store,
@@ -498,7 +496,6 @@ def settle_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the worker over the queue as a stream; return one outcome row per message."""
-    from caseflow.streaming import jobs as streams
     t = _tables(spark, folder)
     store = run_store(spark, "sync_stream")
     query = streams.run_worker(_stream(spark, folder, "work_items"), t, store,
@@ -516,8 +513,6 @@ def soap_delivery(spark: SparkSession, folder: str) -> DataFrame:
     there is none). Answers are stored once and returned: id, http_status, error,
     finished_at.
     """
-    from caseflow.functions.render import soap_envelope as envelope
-    from caseflow.sources import transport
     t = _tables(spark, folder)
     store = run_store(spark, "soap_delivery")
     due = dispatch.due_selection(t.cases).select("id")
@@ -533,6 +528,5 @@ def soap_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Train the failure-risk model on attempts before 2026 and score the later ones; the
     model is kept in the run's folder for later scoring."""
-    from caseflow.plans import risk
     store = run_store(spark, "delivery_failure_risk")
     return risk.delivery_failure_risk(_tables(spark, folder), store)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.functions.predicates import c
+from caseflow.functions.predicates import c, ntz
 
 # Largest number of rows a lookup table may have and still be broadcast to every task.
 # The taxonomy and status maps are fixed code lists (hundreds of rows); anything past
@@ -132,7 +132,6 @@ def insert_with_defaults(table: DataFrame, rows: DataFrame, defaults: dict, now)
     ``NextId(order)`` (the largest existing id plus the rank of the row in ``order``,
     numbered without a single-task sort). Columns without a default are null.
     """
-    from caseflow.functions.predicates import ntz
     out = rows
     for field in table.schema.fields:
         name = field.name

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.predicates import (
-    ERROR, IN_PROGRESS, RETRY_STATUSES, prefix_match, sync_due)
+    ERROR, IN_PROGRESS, RETRY_STATUSES, ntz, prefix_match, sync_due)
 from caseflow.functions.render import taxonomy_path
 from caseflow.operators.case_joins import (
     CASE_TAXONOMY_KEYS, MAP_TAXONOMY_KEYS, latest_notes, status_join, taxonomy_join)
-from caseflow.operators.relational import bounded_broadcast
+from caseflow.operators.delivery import seconds_between
+from caseflow.operators.relational import bounded_broadcast, latest_per_key
 from caseflow.plans.summary import queued_case_ids
 from caseflow.sources.tables import CaseTables
 
@@ -78,8 +79,6 @@ def backlog_age(tables: CaseTables, now, prefix: str = "C", accuracy: int = 10_0
     percentile of the age in hours at ``now`` (observed values within 1/accuracy of the
     exact rank).
     """
-    from caseflow.functions.predicates import ntz
-    from caseflow.operators.delivery import seconds_between
     reasons = due_reason_breakdown(tables, prefix)
     due = due_prefix_cases(tables, prefix).select("id", "updated_at").join(reasons, on="id")
     age = seconds_between(F.col("updated_at"), ntz(now)) / 3600.0
@@ -200,7 +199,6 @@ def latest_event_per_user(tables: CaseTables) -> DataFrame:
     A null time sorts first in descending order and wins; ties go to the greatest event
     id, then event type, then value.
     """
-    from caseflow.operators.relational import latest_per_key
     events = tables.events.select("user_id", "event_id", "ts", "event_type", "value")
     return latest_per_key(events, ["user_id"], [
         F.col("ts").desc_nulls_first(), F.col("event_id").desc_nulls_last(),
