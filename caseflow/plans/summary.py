@@ -81,13 +81,16 @@ def refresh_case_summary(tables: CaseTables, store: TableStore, since: datetime,
 
     The stored summary is kept by case id. Rows of changed cases are dropped from the
     current version and replaced by freshly computed ones; the result is written as a new
-    table (never over the one being read) and the changed rows are returned.
+    table (never over the one being read) and the changed rows are returned. The changed
+    ids are broadcast when a bounded count proves them few, so the stored rows are
+    filtered in place instead of being shuffled.
     """
     if not store.exists(name):
         write_case_summary(tables, store, prefix, name)
     delta = store.write(f"{name}_delta", changed_case_summary(tables, since, prefix))
     current = store.read(name, like=delta)
-    kept = current.join(delta.select("id").distinct(), on="id", how="left_anti")
+    changed_ids = bounded_broadcast(delta.select("id").distinct())
+    kept = current.join(changed_ids, on="id", how="left_anti")
     store.write(f"{name}_next", kept.unionByName(delta))
     return delta.select(*SUMMARY_COLUMNS)
 
