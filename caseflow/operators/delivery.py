@@ -68,25 +68,30 @@ def delivery_attempts_per_case(send_results: DataFrame) -> DataFrame:
         F.max_by("http_status", F.struct("started_at", "attempt_id")).alias("last_status"))
 
 
-def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in seconds, as a double (zone-less timestamps)."""
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in whole microseconds (zone-less timestamps)."""
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    micros = F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))
-    return micros / F.lit(1_000_000.0)
+    return F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in seconds, as a double (zone-less timestamps)."""
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def daily_delivery_stats(send_results: DataFrame) -> DataFrame:
     """Per day of start: attempts, successes, failures, missing answers, mean duration."""
     attempts = distinct_attempts(send_results)
     ok = success_code("http_status")
-    duration = seconds_between("started_at", "finished_at")
+    # Averaging whole microseconds keeps the sum exact; seconds come from one division.
+    duration = micros_between("started_at", "finished_at")
     return attempts.groupBy(F.to_date("started_at").alias("send_date")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(ok).alias("completes"),
         F.count_if(~ok).alias("errors"),
         F.count_if(F.col("http_status").isNull()).alias("no_answer"),
-        F.avg(duration).alias("mean_seconds"))
+        (F.avg(duration) / F.lit(1_000_000.0)).alias("mean_seconds"))
 
 
 def failure_catalog(send_results: DataFrame) -> DataFrame:
