@@ -111,8 +111,9 @@ def test_matches_duckdb(spark, folder, name):
     assert bag(got, got.columns) == bag(expected, got.columns)
 
 
-def test_flagship_at_larger_scale(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_flagship_at_larger_scale(spark, name):
+    folder = data_dir(name)
     got = jobs.case_summary(spark, folder).toPandas()
     expected = duck(folder).sql(summary.CASE_SUMMARY_SQL).df()
     assert bag(got, got.columns) == bag(expected, got.columns)
