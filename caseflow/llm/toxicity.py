@@ -81,7 +81,8 @@ def log_odds(toxic: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def score_law(weights: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
     """Decay L, where clean words have an expected exp(L * weight) of 1, and the rate K of segments."""
-    share = (clean + 0.5) / (clean + 0.5).sum()
+    share = np.where((clean > 0) | (weights > 0), clean + 0.5, 0)
+    share /= share.sum()
     low, high = 1e-3, 5.0
     for _ in range(60):
         middle = (low + high) / 2
