@@ -353,7 +353,7 @@ def job_create(spark: SparkSession, folder: str) -> DataFrame:
     new_rows = jobs.job_create(t.jobs, requests, DEFAULT_NOW)
     store = run_store(spark, "job_create")
     stored = store.write("new_jobs", new_rows)
-    grown = t.jobs.select("id", "name", "status", "is_run", "created_at").unionByName(stored)
+    grown = t.jobs.unionByName(stored.withColumn("updated_at", F.col("created_at")))
     store.write("jobs", grown)
     return stored
 

@@ -47,13 +47,16 @@ def with_decoded(df: DataFrame, payload: str = "payload", out: str = "_d") -> Da
     later projection; Spark does not merge projections when that would repeat a costly
     expression, so each payload is parsed a single time.
     """
-    parsed = df.withColumn("_variant", F.try_parse_json(F.col(payload)))
+    # As the first element of an array that ends with its own digest, a payload can neither
+    # close the array early nor bring text behind the object.
+    parsed = df.withColumn("_variant", F.try_parse_json(
+        F.concat(F.lit("["), payload, F.lit(',"'), F.md5(payload), F.lit('"]'))))
     members = parsed.select(
         "*",
-        F.variant_get("_variant", f"$.{ID_KEY}", "variant").alias("_id_member"),
-        F.variant_get("_variant", f"$.{NUMBER_KEY}", "variant").alias("_no_member"),
-        F.coalesce(F.schema_of_variant("_variant").startswith("OBJECT<")
-                   & F.col(payload).rlike(r"\}[ \t\n\r]*\z"), F.lit(False))
+        F.variant_get("_variant", f"$[0].{ID_KEY}", "variant").alias("_id_member"),
+        F.variant_get("_variant", f"$[0].{NUMBER_KEY}", "variant").alias("_no_member"),
+        F.coalesce(F.schema_of_variant(F.variant_get("_variant", "$[0]", "variant")).startswith("OBJECT<")
+                   & (F.try_variant_get("_variant", "$[1]", "string") == F.md5(payload)), F.lit(False))
         .alias("_is_object"))
     id_kind = F.schema_of_variant("_id_member")
     id_text = F.when(F.col("_is_object") & (id_kind == "STRING"),

@@ -33,9 +33,11 @@ def js_number_key(text: str | Column) -> Column:
         ((decimal_value % 1) == 0)
         & (decimal_value >= -_BIGINT_BOUND) & (decimal_value < _BIGINT_BOUND),
         decimal_value.cast("bigint"))
-    digits = F.substring(trimmed, 3, 1 << 20)
+    digits = trimmed.substr(F.lit(3), F.length(trimmed))
     hex_value = F.when(
         trimmed.rlike(_HEX) & (F.length(F.ltrim(digits, F.lit("0"))) <= 16),
         F.conv(digits, 16, 10).try_cast("decimal(20,0)"))
-    whole_hex = F.when(hex_value < F.lit(str(2 ** 63)).cast("decimal(20,0)"), hex_value.cast("bigint"))
+    # Number holds every value as a double, so a key above 2^53 is the nearest of these.
+    hex_value = hex_value.cast("double")
+    whole_hex = F.when(hex_value < _BIGINT_BOUND, hex_value.cast("bigint"))
     return F.coalesce(whole_decimal, whole_hex)

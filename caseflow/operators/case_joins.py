@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.render import taxonomy_path
-from caseflow.operators.relational import bounded_broadcast, latest_per_key
+from caseflow.operators.relational import latest_per_key
 
 # Case columns holding the four taxonomy keys, and the matching taxonomy map columns.
 CASE_TAXONOMY_KEYS = ("request_type", "topic", "issue", "sub_issue")
@@ -27,13 +27,13 @@ def taxonomy_lookup_table(taxonomy_map: DataFrame) -> DataFrame:
     rows = taxonomy_map.dropna(subset=list(MAP_TAXONOMY_KEYS)).select(
         *MAP_TAXONOMY_KEYS, F.col("id").alias("mapping_id"), "cc_code",
         taxonomy_path().alias("desc"))
-    return bounded_broadcast(rows)
+    return rows
 
 
 def status_lookup_table(status_map: DataFrame) -> DataFrame:
     rows = status_map.where(F.col("status_en").isNotNull()).select(
         "status_en", F.col("id").alias("status_map_id"), "cc_maping")
-    return bounded_broadcast(rows)
+    return rows
 
 
 def taxonomy_join(cases: DataFrame, taxonomy_map: DataFrame) -> DataFrame:

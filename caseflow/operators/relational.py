@@ -13,30 +13,6 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.predicates import c, ntz
 
-# Largest number of rows a lookup table may have and still be broadcast to every task.
-# The taxonomy and status maps are fixed code lists (hundreds of rows); anything past
-# this bound is joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-# Outcomes of the size check, per Spark application and logical plan.
-_BOUNDED: dict[tuple[str, int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the table
-    size; a larger table is returned unmarked and joins by shuffle. The outcome is kept
-    per logical plan for the rest of the application, so repeated jobs over the same
-    lookup table check it once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _BOUNDED:
-        _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _BOUNDED[key] else df
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One whole row per key: the first in ``order`` (give descending columns for newest).
 
@@ -71,9 +47,9 @@ def keyed_update(table: DataFrame, changes: DataFrame, key: str,
     ``changes`` holds at most one row per key. Matched rows take the new values, nulls
     included; other rows keep theirs. Keys with no row in ``table`` are never inserted:
     they come back as the second result, the rejects. A change set that is proven small
-    (a claim of a few cases) is broadcast, so the table is updated without a shuffle.
+    (a claim of a few cases) is one that Spark can broadcast by its size.
     """
-    renamed = bounded_broadcast(changes.select(
+    renamed = (changes.select(
         c(key).alias(key), *[c(col).alias(f"_new_{col}") for col in columns],
         F.lit(True).alias("_matched")))
     joined = table.join(renamed, on=key, how="left")

@@ -11,7 +11,7 @@ from caseflow.functions.render import taxonomy_path
 from caseflow.operators.case_joins import (
     CASE_TAXONOMY_KEYS, MAP_TAXONOMY_KEYS, latest_notes, status_join, taxonomy_join)
 from caseflow.operators.delivery import seconds_between
-from caseflow.operators.relational import bounded_broadcast, latest_per_key
+from caseflow.operators.relational import latest_per_key
 from caseflow.plans.summary import queued_case_ids
 from caseflow.sources.tables import CaseTables
 
@@ -111,7 +111,7 @@ def claimed_without_message(tables: CaseTables) -> DataFrame:
 def unmapped_cases(tables: CaseTables, prefix: str = "C") -> DataFrame:
     """Prefix cases that no taxonomy row matches, with 'null_key' or 'no_mapping'."""
     cases = tables.cases.where(prefix_match("voc_no", prefix))
-    keys = bounded_broadcast(
+    keys = (
         tables.taxonomy_map.dropna(subset=list(MAP_TAXONOMY_KEYS))
         .select(*MAP_TAXONOMY_KEYS).distinct()).alias("_m")
     cond = [cases[k] == F.col(f"_m.{m}") for k, m in zip(CASE_TAXONOMY_KEYS, MAP_TAXONOMY_KEYS)]
@@ -127,7 +127,7 @@ def unmapped_cases(tables: CaseTables, prefix: str = "C") -> DataFrame:
 def status_map_coverage(tables: CaseTables) -> DataFrame:
     """Per distinct case status: cases using it and status map rows translating it."""
     per_status = tables.cases.groupBy("status").agg(F.count(F.lit(1)).alias("cases"))
-    map_rows = bounded_broadcast(
+    map_rows = (
         tables.status_map.groupBy("status_en").agg(F.count(F.lit(1)).alias("map_rows")))
     joined = per_status.join(map_rows, on=per_status["status"] == map_rows["status_en"],
                              how="left")

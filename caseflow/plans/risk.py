@@ -139,15 +139,14 @@ def prepared_attempts(tables: CaseTables) -> DataFrame:
     return _prepared(with_history(labelled_attempts(tables), train))
 
 
-# Fixed layout of the training rows: the forest's row sampling depends on partitioning,
-# so the model (and its accuracy) must not depend on the session's shuffle settings.
-TRAIN_PARTITIONS = 16
-
-
 def train_risk_model(featured: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit on the attempts before the cutoff; optionally save the model for later scoring."""
+    """Fit on the attempts before the cutoff; optionally save the model for later scoring.
+
+    The rows are spread over as many partitions as the session uses for shuffles. The
+    forest samples rows by partition, so another number gives a slightly different model.
+    """
     train = (featured.where(F.col("started_at") < ntz(TRAIN_CUTOFF))
-             .repartition(TRAIN_PARTITIONS, "attempt_id").sortWithinPartitions("attempt_id"))
+             .repartition("attempt_id").sortWithinPartitions("attempt_id"))
     model = risk_pipeline().fit(train)
     if model_path:
         model.write().overwrite().save(model_path)

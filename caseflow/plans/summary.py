@@ -18,7 +18,7 @@ from caseflow.functions.render import ENVELOPE_FIELDS, soap_envelope, taxonomy_p
 from caseflow.operators.case_joins import (
     CASE_TAXONOMY_KEYS, MAP_TAXONOMY_KEYS, detail_join, latest_note_join, status_join,
     taxonomy_join)
-from caseflow.operators.relational import bounded_broadcast, latest_per_key
+from caseflow.operators.relational import latest_per_key
 from caseflow.plans.queue import decoded_messages
 from caseflow.sources.store import TableStore
 from caseflow.sources.tables import CaseTables
@@ -82,14 +82,14 @@ def refresh_case_summary(tables: CaseTables, store: TableStore, since: datetime,
     The stored summary is kept by case id. Rows of changed cases are dropped from the
     current version and replaced by freshly computed ones; the result is written as a new
     table (never over the one being read) and the changed rows are returned. The changed
-    ids are broadcast when a bounded count proves them few, so the stored rows are
+    ids are joined by the plan that Spark picks for their size, so the stored rows are
     filtered in place instead of being shuffled.
     """
     if not store.exists(name):
         write_case_summary(tables, store, prefix, name)
     delta = store.write(f"{name}_delta", changed_case_summary(tables, since, prefix))
     current = store.read(name, like=delta)
-    changed_ids = bounded_broadcast(delta.select("id").distinct())
+    changed_ids = (delta.select("id").distinct())
     kept = current.join(changed_ids, on="id", how="left_anti")
     store.write(f"{name}_next", kept.unionByName(delta))
     return delta.select(*SUMMARY_COLUMNS)
@@ -119,8 +119,8 @@ def case_payload_rows(cases: DataFrame, tables: CaseTables,
 
     Detail rows only repeat a case, so they play no part here.
     """
-    mapping = bounded_broadcast(first_mapping_per_key(tables.taxonomy_map)).alias("_m")
-    status = bounded_broadcast(first_status_per_label(tables.status_map))
+    mapping = (first_mapping_per_key(tables.taxonomy_map)).alias("_m")
+    status = (first_status_per_label(tables.status_map))
     base = cases.select("id", "voc_no", "status", *CASE_TAXONOMY_KEYS)
     cond = [base[k] == F.col(f"_m.{m}") for k, m in zip(CASE_TAXONOMY_KEYS, MAP_TAXONOMY_KEYS)]
     with_mapping = base.join(mapping, on=cond, how="left").select(
@@ -182,10 +182,10 @@ def summary_fanout(tables: CaseTables, prefix: str = "C") -> DataFrame:
         "id", "status", *CASE_TAXONOMY_KEYS)
     details = (tables.case_details.groupBy("voc_master_id")
                .agg(F.count(F.lit(1)).alias("detail_rows")))
-    mapping_counts = bounded_broadcast(
+    mapping_counts = (
         tables.taxonomy_map.dropna(subset=list(MAP_TAXONOMY_KEYS))
         .groupBy(*MAP_TAXONOMY_KEYS).agg(F.count(F.lit(1)).alias("mapping_rows"))).alias("_m")
-    status_counts = bounded_broadcast(
+    status_counts = (
         tables.status_map.where(F.col("status_en").isNotNull())
         .groupBy("status_en").agg(F.count(F.lit(1)).alias("status_rows")))
     cond = [cases[k] == F.col(f"_m.{m}") for k, m in zip(CASE_TAXONOMY_KEYS, MAP_TAXONOMY_KEYS)]

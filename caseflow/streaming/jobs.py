@@ -29,14 +29,16 @@ from caseflow.sources.tables import CaseTables
 
 def stream_source(spark: SparkSession, folder: str, schema: T.StructType,
                   file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of Parquet files in ``folder`` (optionally only names matching
-    ``file_glob``), ``files_per_batch`` new files per micro-batch."""
+    """A file stream of Parquet files in ``folder``, ``files_per_batch`` new files per micro-batch.
+
+    With ``file_glob``, only entries of this name are read, be they single files or folders of
+    part files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # In braces the name is a pattern for the source, which then takes a single file too.
+    return reader.parquet(f"{folder}/{{{file_glob}}}" if file_glob else folder)
 
 
 def _run(stream: DataFrame, handle, checkpoint: str, output_mode: str = "append",

@@ -260,3 +260,23 @@ def test_summary_does_not_depend_on_partitioning(spark, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == expected
+
+
+def test_payload_ends_with_its_object(spark):
+    from caseflow.functions.messages import with_decoded
+    # Payloads made up for the test: text behind the object, closed arrays, a repeated key.
+    texts = {'{"a":1} {}': False, '{"a":1}}': False, '{"a":1},{"b":2}': False, '{"a":1}]': False, '{"a":1,"a":2}': True, "{}": True}
+    df = with_decoded(spark.createDataFrame([(t,) for t in texts], "payload string"))
+    assert {r.payload: r.parse_ok for r in df.select("payload", "_d.parse_ok").collect()} == texts
+
+
+def test_created_jobs_keep_all_columns(spark):
+    from caseflow import entrypoints
+    from conftest import data_dir
+    from caseflow.session import checkpoint_root
+    import glob
+    known = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/jobs", recursive=True))
+    entrypoints.job_create(spark, data_dir("sf0.001")).count()
+    (written,) = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/jobs", recursive=True)) - known
+    table = spark.read.parquet(written)
+    assert "updated_at" in table.columns and not table.where("updated_at is null").count()

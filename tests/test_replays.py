@@ -109,8 +109,7 @@ def js_number_key(text):
     elif re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t):
         value = float(t)
     elif re.fullmatch(r"0[xX][0-9a-fA-F]+", t):
-        value = int(t[2:], 16)
-        return value if value < 2 ** 63 else None
+        value = float(int(t[2:], 16))
     else:
         return None
     if not math.isfinite(value) or value != math.floor(value):
@@ -121,7 +120,7 @@ def js_number_key(text):
 
 
 ODD_IDS = ["12", " 28 ", "12.0", "1e3", "0x1F", "0XfF", "-12", "+7", "abc", "", "   ", None,
-           "1.5", ".5e1", "5.", "1e400", "0x", "0x10000000000000000", "9223372036854775807",
+           "1.5", ".5e1", "5.", "1e400", "0x", "0x10000000000000000", "9223372036854775807", "0x20000000000001", "0x" + "0" * 300 + "1f",
            "12abc", "\t9\n", "Infinity", "1_000", "0b11", "--1", "1e-2"]
 
 

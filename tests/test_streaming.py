@@ -160,3 +160,14 @@ def test_ingest_keeps_each_message_once(spark, scratch):
                 for r in read(folder, "work_items").itertuples()}
     assert {r.msg_id: r.reason for r in quarantine.collect()} == \
         {k: v for k, v in problems.items() if v}
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from caseflow import entrypoints
+    from conftest import data_dir
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/work_items.parquet")
+    source.repartition(3).write.parquet(f"{scratch}/work_items.parquet")
+    whole = entrypoints.work_item_stream_ingest(spark, data_dir("sf0.001"))
+    parts = entrypoints.work_item_stream_ingest(spark, scratch)
+    ids = lambda df: sorted(r[0] for r in df.select("msg_id").collect())
+    assert ids(whole) == ids(parts) != []
