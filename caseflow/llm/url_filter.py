@@ -54,17 +54,23 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
             .join(known, "b").join(known.withColumnRenamed("b", "a"), "a"))
 
 
-def spread(hosts: DataFrame, links: DataFrame, seed: str, start: str, end: str, damping: float, rounds: int) -> DataFrame:
-    """Personalised PageRank: each round a host keeps part of its seed and gets an equal share from
-    every host that a link reaches it from. Returns host and score."""
-    shares = links.join(links.groupBy(start).agg(F.count("*").alias("out")), start)
-    scores = hosts.select("host", F.col(seed).alias("score"))
+def spread(hosts: DataFrame, links: DataFrame, damping: float, rounds: int) -> DataFrame:
+    """Personalised PageRank from two seeds at once: trust from ``allowed`` along the links, distrust from
+    ``blocked`` against them. Each round a host keeps part of its seed and gets an equal share from every
+    host that a link reaches it from. Returns host, trust and distrust."""
+    directed = links.select("a", "b", F.lit("trust").alias("kind")).unionByName(
+        links.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit("distrust").alias("kind")))
+    shares = stored(directed.join(directed.groupBy("a", "kind").agg(F.count("*").alias("out")), ["a", "kind"]))
+    seeds = stored(hosts.select("host", F.explode(F.create_map(
+        F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "seed")))
+    scores = seeds.select("host", "kind", F.col("seed").alias("score"))
     for _ in range(rounds):
-        passed = (shares.join(scores.withColumnRenamed("host", start), start)
-                  .groupBy(F.col(end).alias("host")).agg(F.sum(F.col("score") / F.col("out")).alias("got")))
-        scores = stored(hosts.join(passed, "host", "left").select(
-            "host", ((1 - damping) * F.col(seed) + damping * F.coalesce("got", F.lit(0.0))).alias("score")))
-    return scores
+        passed = (shares.join(scores.withColumnRenamed("host", "a"), ["a", "kind"])
+                  .groupBy(F.col("b").alias("host"), "kind").agg(F.sum(F.col("score") / F.col("out")).alias("got")))
+        scores = stored(seeds.join(passed, ["host", "kind"], "left").select(
+            "host", "kind", ((1 - damping) * F.col("seed") + damping * F.coalesce("got", F.lit(0.0))).alias("score")))
+    of_kind = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind)
+    return scores.groupBy("host").agg(of_kind("trust"), of_kind("distrust"))
 
 
 def judged_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, threshold: float = 0.02,
@@ -88,8 +94,7 @@ def judged_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES
     )).alias("host")).where("host like '%.%'").distinct().join(hosts, "host", "left_anti")
     hosts = stored(hosts.unionByName(above.select("host", F.lit(0.0).alias("allowed"), F.lit(0.0).alias("blocked"))))
     links = stored(host_links(placed, hosts))
-    trust = spread(hosts, links, "allowed", "a", "b", damping, rounds).withColumnRenamed("score", "trust")
-    distrust = spread(hosts, links, "blocked", "b", "a", damping, rounds).withColumnRenamed("score", "distrust")
+    standing = spread(hosts, links, damping, rounds)
     by_host = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
-    return (placed.drop("html").join(trust.join(distrust, "host"), "host")
+    return (placed.drop("html").join(standing, "host")
             .select("page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "trust", "distrust"))
