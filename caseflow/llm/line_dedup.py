@@ -40,7 +40,9 @@ def shingle_codes(line: str, width: int) -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    """The lines that hold words, with their place in the text."""
+    return (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+            .where(F.trim("line") != ""))
 
 
 def rarity_order(lines: DataFrame, width: int) -> Column:
@@ -62,7 +64,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ranked = F.sort_array(F.array_distinct(F.transform(shingle_codes("line", width), lambda code: F.shiftleft(
         F.get(order, F.pmod(code, F.lit(COUNTERS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(code, 8)))))
     kept = F.expr(f"cast(n - ceil({percent} * n / 100) + 1 as int)")
-    tokens = (lines.select("doc_id", "at", ranked.alias("codes")).where("size(codes) > 0")
+    tokens = (lines.select("doc_id", "at", ranked.alias("codes"))
               .withColumn("n", F.size("codes"))
               .select(F.struct("doc_id", "at").alias("id"), "n", F.xxhash64("codes").alias("digest"),
                       F.slice("codes", 1, kept).alias("rare")))
