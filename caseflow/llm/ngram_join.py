@@ -27,7 +27,8 @@ from caseflow.llm.groups import sorted_groups
 from caseflow.llm.scratch import stored
 from caseflow.llm.words import SPACED, list_column, mixed, shingles, slices, word_codes
 
-GROUPS = 32
+GROUPS = 256
+COARSE_GROUPS = 32
 COUNTERS = 1 << 16
 CHUNK_SETS = 512
 
@@ -56,8 +57,8 @@ def rarity_classes(counters: np.ndarray) -> np.ndarray:
 
 
 def set_profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: number of distinct n-grams, two digests of the set, group counts, and the
-    rarest n-grams, of which two similar sets share at least one."""
+    """Per document: number of distinct n-grams, two digests of the set, its counts in GROUPS fine and
+    COARSE_GROUPS coarse groups, and the rarest n-grams, of which two similar sets share at least one."""
     classes = rarity_classes(ngram_counters(docs, width))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,18 +67,20 @@ def set_profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             sets = [np.unique(codes[a:b]) for a, b in zip(bounds, bounds[1:])]
             sizes = np.array([len(s) for s in sets], np.int64)
             digests = np.array([(s.sum(), mixed(s).sum()) for s in sets], np.uint64).astype(np.int64)
-            counts = np.concatenate([np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=GROUPS) for s in sets])
+            counts = np.concatenate([np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=GROUPS) for s in sets])
+            coarse = counts.reshape(-1, GROUPS // COARSE_GROUPS).sum(axis=1)
             kept = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
             rare = [np.partition(classes[s % COUNTERS] << np.uint64(56) | s >> np.uint64(8), k - 1)[:k] if k else s
                     for s, k in zip(sets, kept)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
                  list_column(counts.astype(np.int32), np.full(len(sets), GROUPS)),
+                 list_column(coarse.astype(np.int32), np.full(len(sets), COARSE_GROUPS)),
                  list_column(np.concatenate(rare).astype(np.int64), kept)],
-                ["doc_id", "n", "digest", "digest2", "counts", "rare"])
+                ["doc_id", "n", "digest", "digest2", "counts", "coarse", "rare"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, n long, digest long, digest2 long, counts array<int>, rare array<long>")
+        profile, "doc_id long, n long, digest long, digest2 long, counts array<int>, coarse array<int>, rare array<long>")
 
 
 def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -94,9 +97,9 @@ def ngram_sets(docs: DataFrame, width: int) -> DataFrame:
 
 def linked_pairs(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) that reach the threshold: first by the bound, then by the sets."""
-    a, b = (profiles.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("counts").alias(f"counts_{x}"))
+    a, b = (profiles.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("coarse").alias(f"counts_{x}"))
             for x in "ab")
-    bound = sum((F.least(F.get("counts_a", F.lit(i)), F.get("counts_b", F.lit(i))) for i in range(GROUPS)), F.lit(0))
+    bound = sum((F.least(F.get("counts_a", F.lit(i)), F.get("counts_b", F.lit(i))) for i in range(COARSE_GROUPS)), F.lit(0))
     reaches = lambda shared: F.lit(100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))
     possible = stored(pairs.join(a, "a").join(b, "b").where(reaches(bound)).select("a", "b", "n_a", "n_b"))
     wanted = possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
