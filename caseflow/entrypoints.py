@@ -515,10 +515,11 @@ def soap_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = _tables(spark, folder)
     store = run_store(spark, "soap_delivery")
+    run = store.root.rsplit("/", 1)[-1]
     due = dispatch.due_selection(t.cases).select("id")
     payloads = summary.case_payload_rows(t.cases.join(due, on="id", how="left_semi"), t)
     requests = (payloads.select("id", envelope(escape=True).alias("envelope"),
-                                F.col("id").alias("idempotency_key"))
+                                F.concat_ws(":", F.lit(run), "id").alias("idempotency_key"))
                 .join(dispatch.recorded_answers(t.send_results, "id"), on="id", how="left"))
     answers = transport.deliver(requests, transport.RecordedReceiver(default_status=200), ["id"],
                                 partitions=spark.sparkContext.defaultParallelism)

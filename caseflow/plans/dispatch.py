@@ -2,8 +2,8 @@
 delivery outcomes, release or rescue claims, and run whole sync passes.
 
 Sync state lives in two columns of the case (``last_run_status``, ``last_run_date``).
-Parquet cannot update rows, so each job writes a new sync state table (one row per case)
-to its store and returns a scan of what it wrote. The rows a job claims are fixed once
+Parquet cannot update rows, so each job writes a new version of the sync state table (one row
+per case) to its store, returns a scan of what it wrote, and starts from the version before. The rows a job claims are fixed once
 (checkpointed or written) before anything is claimed or queued, so the claim and the
 work items cover exactly the same cases.
 """
@@ -37,6 +37,17 @@ def sync_state(cases: DataFrame) -> DataFrame:
     return cases.select(*STATE_COLUMNS)
 
 
+def current_cases(tables: CaseTables, store: TableStore) -> DataFrame:
+    """The cases with the sync state that the last job on this store left.
+
+    Cases that are new since then keep the state of the case table.
+    """
+    if not store.exists("sync_state"):
+        return tables.cases
+    state = store.read("sync_state").dropDuplicates(["id"])
+    return keyed_update(tables.cases, state, "id", SYNC_COLUMNS)[0]
+
+
 def due_selection(cases: DataFrame, prefix: str = "C") -> DataFrame:
     return cases.where(prefix_match("voc_no", prefix) & sync_due())
 
@@ -64,6 +75,14 @@ def claim(cases: DataFrame, picked: DataFrame, now: datetime) -> DataFrame:
     return updated
 
 
+def claim_due(cases: DataFrame, prefix: str, now: datetime) -> DataFrame:
+    """Cases with every due prefix case set to in flight at ``now``, decided row by row."""
+    due = prefix_match("voc_no", prefix) & sync_due()
+    return cases.withColumns({
+        "last_run_status": F.when(due, F.lit(IN_PROGRESS)).otherwise(F.col("last_run_status")),
+        "last_run_date": F.when(due, ntz(now)).otherwise(F.col("last_run_date"))})
+
+
 def outbox_rows(picked: DataFrame, batch_id: int) -> DataFrame:
     """One work item per picked case, payload ``{"vocMasterId":id,"vocNo":voc_no}``."""
     return picked.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -71,65 +90,79 @@ def outbox_rows(picked: DataFrame, batch_id: int) -> DataFrame:
                          encode_work_item("id", "voc_no").alias("payload"))
 
 
-def outbox_append(picked: DataFrame, store: TableStore, batch_id: int,
-                  name: str = "outbox") -> DataFrame:
+def next_batch(store: TableStore, name: str = "outbox") -> int:
+    """One more than the highest batch id with items in the outbox."""
+    if not store.exists(name):
+        return 1
+    return 1 + (store.read(name).agg(F.max("batch_id")).first()[0] or 0)
+
+
+def outbox_append(picked: DataFrame, store: TableStore, batch_id: int, name: str = "outbox",
+                  queued_at: datetime | None = None) -> DataFrame:
     """Write the work items of ``picked`` as batch ``batch_id`` of the outbox.
 
-    The outbox is partitioned by batch; writing a batch again replaces only that batch.
+    The outbox is partitioned by batch; writing a batch again replaces only that batch, and
+    empties it when nothing is picked. Each item is stored with a message id made from its batch
+    and case, and its queueing time (by default the current one), for ``queued_items``.
     Returns the rows of the batch as stored.
     """
     rows = outbox_rows(picked, batch_id)
-    store.replace_partitions(name, rows, ["batch_id"])
-    return store.read_partition(name, rows, "batch_id", batch_id).select(*rows.columns)
+    stored = rows.select("*", F.xxhash64("batch_id", "voc_master_id").alias("msg_id"),
+                         (F.localtimestamp() if queued_at is None else ntz(queued_at)).alias("enqueued_at"))
+    store.replace_batch(name, stored.drop("batch_id"), batch_id)
+    return store.read_partition(name, stored, "batch_id", batch_id).select(*rows.columns)
+
+
+def queued_items(store: TableStore, name: str = "outbox") -> DataFrame:
+    """All work items of the outbox in the form that the worker reads."""
+    return store.read(name).select("msg_id", "enqueued_at", "payload")
 
 
 def dispatch(tables: CaseTables, store: TableStore, now: datetime, prefix: str = "C",
-             limit: int | None = 5, batch_id: int = 1) -> DataFrame:
+             limit: int | None = 5, batch_id: int | None = None) -> DataFrame:
     """One dispatcher pass: pick the oldest due cases, claim them, then queue them.
 
     The claim is written before the work items, so a worker never sees an item whose
-    case is not yet in flight. Nothing is written when no case is due.
+    case is not yet in flight. Nothing is written when no case is due. Without ``batch_id``
+    the items become a new batch.
     """
-    cases = tables.cases
+    cases = current_cases(tables, store)
     picked = oldest_first(due_selection(cases, prefix), limit)
     if picked.isEmpty():
         return picked
-    store.write("sync_state", sync_state(claim(cases, picked, now)))
-    outbox_append(picked.select("id", "voc_no"), store, batch_id)
+    claimed = claim_due(cases, prefix, now) if limit is None else claim(cases, picked, now)
+    store.write("sync_state", sync_state(claimed))
+    outbox_append(picked.select("id", "voc_no"), store, batch_id or next_batch(store), queued_at=now)
     return picked
 
 
 def claim_cases(tables: CaseTables, store: TableStore, now: datetime,
                 prefix: str = "C") -> DataFrame:
     """Claim every due prefix case; store and return the new sync state of all cases."""
-    cases = tables.cases
-    picked = due_selection(cases, prefix).select("id")
-    return store.write("sync_state", sync_state(claim(cases, picked, now)))
+    return store.write("sync_state", sync_state(claim_due(current_cases(tables, store), prefix, now)))
 
 
 def release_claims(tables: CaseTables, store: TableStore) -> DataFrame:
     """Reset the sync state of every in-flight case to null (due again)."""
-    cases = tables.cases
-    held = cases.where(F.col("last_run_status") == IN_PROGRESS).select(
-        "id", F.lit(None).cast("string").alias("last_run_status"),
-        F.lit(None).cast("timestamp_ntz").alias("last_run_date"))
-    updated, _ = keyed_update(cases, held, "id", SYNC_COLUMNS)
-    return store.write("sync_state", sync_state(updated))
+    free = F.coalesce(F.col("last_run_status") != IN_PROGRESS, F.lit(True))
+    return store.write("sync_state", sync_state(current_cases(tables, store)).withColumns(
+        {name: F.when(free, F.col(name)) for name in SYNC_COLUMNS}))
 
 
 def rescue_stuck(tables: CaseTables, store: TableStore, now: datetime,
-                 timeout: timedelta = timedelta(minutes=15), batch_id: int = 1) -> DataFrame:
-    """Re-queue cases in flight for longer than ``timeout`` and restart their clock."""
-    cases = tables.cases
-    stuck = cases.where((F.col("last_run_status") == IN_PROGRESS)
-                        & F.col("last_run_date").isNotNull()
-                        & (F.col("last_run_date") < ntz(now - timeout)))
-    rescued = store.write("rescued", stuck.select(
+                 timeout: timedelta = timedelta(minutes=15),
+                 batch_id: int | None = None) -> DataFrame:
+    """Re-queue cases in flight for longer than ``timeout`` and restart their clock.
+
+    Without ``batch_id`` the items become a new batch of the outbox.
+    """
+    cases = current_cases(tables, store)
+    stuck = (F.col("last_run_status") == IN_PROGRESS) & (F.col("last_run_date") < ntz(now - timeout))
+    rescued = store.write("rescued", cases.where(stuck).select(
         "id", "voc_no", F.col("last_run_date").alias("stuck_since")))
-    restarted = rescued.select("id", ntz(now).alias("last_run_date"))
-    updated, _ = keyed_update(cases, restarted, "id", ["last_run_date"])
-    store.write("sync_state", sync_state(updated))
-    outbox_append(rescued.select("id", "voc_no"), store, batch_id)
+    store.write("sync_state", sync_state(cases).withColumn(
+        "last_run_date", F.when(stuck, ntz(now)).otherwise(F.col("last_run_date"))))
+    outbox_append(rescued.select("id", "voc_no"), store, batch_id or next_batch(store), queued_at=now)
     return rescued
 
 
@@ -143,7 +176,7 @@ def delivery_outcomes(send_results: DataFrame) -> DataFrame:
 
 def settle_outcomes(tables: CaseTables, store: TableStore) -> DataFrame:
     """Write delivery outcomes onto the cases; unknown case keys go to the rejects."""
-    updated, rejects = keyed_update(tables.cases, delivery_outcomes(tables.send_results),
+    updated, rejects = keyed_update(current_cases(tables, store), delivery_outcomes(tables.send_results),
                                     "id", SYNC_COLUMNS)
     store.write("rejected_outcomes", rejects)
     return store.write("sync_state", sync_state(updated))
@@ -160,20 +193,24 @@ def recorded_answers(send_results: DataFrame, key: str) -> DataFrame:
 
 
 def sync_cycle(tables: CaseTables, store: TableStore, now: datetime, prefix: str = "C",
-               limit: int | None = None, receiver=None, batch_id: int = 1) -> DataFrame:
+               limit: int | None = None, receiver=None, batch_id: int | None = None) -> DataFrame:
     """One incremental sync pass; returns the new sync state of every case.
 
     Select due cases (oldest first, up to ``limit``), write the claim, queue one work
     item each, render and deliver each envelope once, store the answers, then settle:
     'COMPLETE' for a 2xx answer, else 'ERROR', stamped ``now``. The default receiver
-    answers with each case's latest recorded status, or 200 without a record.
+    answers with each case's latest recorded status, or 200 without a record. A later pass
+    on the same store sends only cases that failed, were edited or are new. Each pass is a
+    batch of its own, which its idempotency keys name too.
     """
-    cases = tables.cases
+    cases = current_cases(tables, store)
+    batch_id = batch_id or next_batch(store)
     due = due_selection(cases, prefix)
     picked = (oldest_first(due, limit) if limit is not None
               else due.select("id", "voc_no", "updated_at")).checkpoint()
-    claimed = store.write("sync_state_claimed", sync_state(claim(cases, picked, now)))
-    outbox_append(picked.select("id", "voc_no"), store, batch_id)
+    claimed = store.write("sync_state", sync_state(
+        claim_due(cases, prefix, now) if limit is None else claim(cases, picked, now)))
+    outbox_append(picked.select("id", "voc_no"), store, batch_id, queued_at=now)
 
     payloads = case_payload_rows(cases.join(picked.select("id"), on="id", how="left_semi"),
                                  tables)

@@ -80,8 +80,8 @@ def refresh_case_summary(tables: CaseTables, store: TableStore, since: datetime,
     """Incremental refresh: replace the stored summary rows of the changed cases.
 
     The stored summary is kept by case id. Rows of changed cases are dropped from the
-    current version and replaced by freshly computed ones; the result is written as a new
-    table (never over the one being read) and the changed rows are returned. The changed
+    current version and replaced by freshly computed ones; the result becomes the current
+    version, which the next refresh starts from, and the changed rows are returned. The changed
     ids are joined by the plan that Spark picks for their size, so the stored rows are
     filtered in place instead of being shuffled.
     """
@@ -91,7 +91,7 @@ def refresh_case_summary(tables: CaseTables, store: TableStore, since: datetime,
     current = store.read(name, like=delta)
     changed_ids = (delta.select("id").distinct())
     kept = current.join(changed_ids, on="id", how="left_anti")
-    store.write(f"{name}_next", kept.unionByName(delta))
+    store.write(name, kept.unionByName(delta))
     return delta.select(*SUMMARY_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from caseflow.functions.messages import payload_problem
 from caseflow.functions.predicates import COMPLETE, ERROR, ntz, success_code
 from caseflow.functions.render import soap_envelope
 from caseflow.operators.relational import keyed_update
-from caseflow.plans.dispatch import SYNC_COLUMNS, STATE_COLUMNS
+from caseflow.plans.dispatch import STATE_COLUMNS, SYNC_COLUMNS, current_cases
 from caseflow.plans.queue import decoded_messages, triage_label
 from caseflow.plans.summary import case_payload_rows
 from caseflow.sources import transport as tx
@@ -82,14 +82,17 @@ def settle_ready(answers: DataFrame, now: datetime) -> DataFrame:
 
 def worker_pass(items: DataFrame, state: DataFrame, tables: CaseTables, store: TableStore,
                 now: datetime, receiver=None, answers: DataFrame | None = None,
-                tag: str = "run") -> tuple[DataFrame, DataFrame]:
+                tag: str = "run", resume: bool = False) -> tuple[DataFrame, DataFrame]:
     """Run the worker over ``items`` against ``state``.
 
     Returns (results, transitions): one result row per message, and the new sync state
     of each settled case. The triage is stored under ``triage_<tag>`` and the answers
     under ``answers_<tag>``, so the envelope of every ready case is rendered and
-    delivered once and everything after the send is derived from stored rows.
+    delivered once and everything after the send is derived from stored rows. With
+    ``resume``, answers that an interrupted pass of this tag stored are used, not sent again.
     """
+    if resume and store.exists(f"answers_{tag}"):
+        return worker_outcomes(store.read(f"triage_{tag}"), store.read(f"answers_{tag}"), now)
     labelled = store.write(f"triage_{tag}", triage_items(items, state))
     ready = labelled.where(F.col("triage") == "ready").select("msg_id", "case_id")
     cases = tables.cases.join(ready.select(F.col("case_id").alias("id")), on="id",
@@ -108,8 +111,12 @@ def worker_pass(items: DataFrame, state: DataFrame, tables: CaseTables, store: T
         present = F.lit(True)
     requests = requests.withColumn("_answered", present)
     sent = tx.deliver(requests, receiver, ["msg_id", "case_id", "_answered"])
-    stored = store.write(f"answers_{tag}", sent)
-    settled = settle_ready(stored, now)
+    return worker_outcomes(labelled, store.write(f"answers_{tag}", sent), now)
+
+
+def worker_outcomes(labelled: DataFrame, answers: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """Result per message and new sync state per settled case, from stored triage and answers."""
+    settled = settle_ready(answers, now)
     results = labelled.join(settled.drop("case_id"), on="msg_id", how="left").select(
         *RESULT_COLUMNS)
     transitions = settled.select(
@@ -121,14 +128,18 @@ def worker_pass(items: DataFrame, state: DataFrame, tables: CaseTables, store: T
     return results, transitions
 
 
-def worker_run(tables: CaseTables, store: TableStore, now: datetime, receiver=None) -> DataFrame:
+def worker_run(tables: CaseTables, store: TableStore, now: datetime, receiver=None,
+               items: DataFrame | None = None) -> DataFrame:
     """Replay the worker over every queued message against the stored case state.
 
+    ``items`` are the messages, for example the ``queued_items`` of a dispatcher on the same
+    store; by default the table of work items.
+
     Writes the outcome rows and the new sync state of all cases; returns the outcome
     of every distinct message as stored.
     """
-    items = decoded_messages(tables.work_items)
-    state = tables.cases.select(*STATE_COLUMNS)
+    items = decoded_messages(tables.work_items if items is None else items)
+    state = current_cases(tables, store).select(*STATE_COLUMNS)
     results, transitions = worker_pass(items, state, tables, store, now, receiver)
     stored = store.write("worker_results", results)
     new_state, _ = keyed_update(state, transitions, "id", SYNC_COLUMNS)

@@ -9,6 +9,7 @@ does not recompute, re-claim or re-send anything.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +20,34 @@ from pyspark.errors import AnalysisException
 class TableStore:
     """Named Parquet tables under ``root`` (a shared folder on a cluster).
 
-    A store only ever replaces tables it wrote itself: the first write of a name fails
-    if a table of that name already exists, and later writes of the same name by the
-    same store replace it.
+    Every ``write`` makes a new numbered version and leaves the earlier ones alone. Readers,
+    also those of other processes, get the latest complete version, so a job may read a
+    table and write its successor. Appended and batch-partitioned tables have no versions.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str, marker: str = "") -> list[int]:
+        """Numbers of the versions whose folder holds ``marker``; without it, of all versions."""
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/version-*{marker}")
+        files = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = [str(status.getPath()) for status in files.globStatus(hadoop_path) or ()]
+        return sorted(int(re.findall(r"/version-(\d+)", path)[-1]) for path in found)
+
+    def current_path(self, name: str) -> str:
+        """Where the latest complete version of a table lies, or the table if it has none."""
+        complete = self._versions(name, "/_SUCCESS")
+        return f"{self.path(name)}/version-{complete[-1]}" if complete else self.path(name)
+
     def exists(self, name: str) -> bool:
         """Whether table ``name`` has been written (its folder can be read)."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(self.current_path(name)).schema
         except AnalysisException:
             return False
         return True
@@ -43,24 +55,20 @@ class TableStore:
     def read_or_empty(self, name: str, schema) -> DataFrame:
         """The stored table, or an empty frame of ``schema`` when nothing was written."""
         if self.exists(name):
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(schema).parquet(self.current_path(name))
         return self.spark.createDataFrame([], schema)
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read
         if like is not None:
             reader = reader.schema(like.schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.current_path(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write table ``name`` (replacing this store's earlier version of it) and return a
-        scan of the stored rows."""
-        writer = df.write.mode("overwrite" if name in self._written else "errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self._written.add(name)
-        return self.read(name, like=df)
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the next version of table ``name`` and return a scan of its stored rows."""
+        path = f"{self.path(name)}/version-{max(self._versions(name), default=0) + 1}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")
@@ -79,5 +87,9 @@ class TableStore:
            .partitionBy(*partition_by)
            .parquet(self.path(name)))
 
+    def replace_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Make ``df`` the whole content of one ``batch_id`` partition, also when it has no rows."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
+
     def read_partition(self, name: str, like: DataFrame, column: str, value) -> DataFrame:
         return self.read(name, like=like).where(F.col(column) == F.lit(value))

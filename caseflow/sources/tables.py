@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -113,22 +114,29 @@ def check_schema(stored: T.StructType, declared: T.StructType, source: str) -> N
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
-# Paths whose stored schema was already checked, per Spark application.
-_CHECKED: set[tuple[str, str, str]] = set()
+# Tables (by the files they consist of) whose types were already checked, per Spark application.
+_CHECKED: set[tuple[str, str, str, int]] = set()
 
 
 def table_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a whole Parquet table with its declared schema, unordered.
 
-    The stored schema comes from the file footers (metadata only, no data pass) and is
-    checked once per path and application. The scan itself keeps Parquet's column
-    pruning and filter pushdown.
+    The types in the footers of all files are compared in tasks (metadata only, no data
+    pass), again whenever the table has other files. The scan itself keeps Parquet's
+    column pruning and filter pushdown.
     """
-    key = (spark.sparkContext.applicationId, path, schema.json())
+    scan = spark.read.schema(schema).parquet(path)
+    key = (spark.sparkContext.applicationId, path, schema.json(), hash(frozenset(scan.inputFiles())))
     if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+                raise
+            raise SchemaMismatch(f"{path}: its files store a column with different types") from error
+        check_schema(stored, schema, path)
         _CHECKED.add(key)
-    return spark.read.schema(schema).parquet(path)
+    return scan
 
 
 def jdbc_table_scan(spark: SparkSession, url: str, table: str, schema: T.StructType,

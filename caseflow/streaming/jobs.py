@@ -195,13 +195,16 @@ RESULT_SCHEMA = T.StructType([
 
 
 def current_sync_state(cases: DataFrame, store: TableStore,
-                       ids: DataFrame | None = None) -> DataFrame:
+                       ids: DataFrame | None = None, before: int | None = None) -> DataFrame:
     """Stored case state with every batch's transitions applied (latest batch wins).
 
     With ``ids`` (a column ``id``) only those cases are rebuilt: a micro-batch needs the
-    state of the cases it names, not of the whole table.
+    state of the cases it names, not of the whole table. With ``before`` only earlier batches
+    count, so that a batch that runs again after a crash does not see its own transitions.
     """
     log = store.read_or_empty("sync_log", TRANSITION_SCHEMA)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     if ids is not None:
         cases = cases.join(ids, on="id", how="left_semi")
         log = log.join(ids, on="id", how="left_semi")
@@ -226,11 +229,14 @@ def run_worker(items: DataFrame, tables: CaseTables, store: TableStore, checkpoi
         # parsing the payload again.
         decoded = with_decoded(batch).persist()
         try:
+            # A batch that resumes from stored answers must be read too: the stream commits its
+            # de-duplication state only for batches that were read in full.
+            decoded.count()
             named = (decoded.select(F.col("_d.case_id").alias("id"))
                      .where(F.col("id").isNotNull()).distinct())
-            state = current_sync_state(tables.cases, store, named)
+            state = current_sync_state(tables.cases, store, named, before=batch_id)
             results, transitions = worker_pass(decoded, state, tables, store, now, receiver,
-                                               tag=f"batch_{batch_id}")
+                                               tag=f"batch_{batch_id}", resume=True)
             tag = F.lit(batch_id).cast("bigint")
             store.replace_partitions("worker_results", results.withColumn("batch_id", tag),
                                      ["batch_id"])

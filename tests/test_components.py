@@ -189,14 +189,15 @@ def test_referential_delete_rules(spark):
         referential_delete(child, deleted, "parent", "ignore")
 
 
-def test_store_never_replaces_a_table_it_did_not_write(spark, scratch):
+def test_store_keeps_earlier_versions_and_reads_the_latest(spark, scratch):
     first = TableStore(spark, scratch)
-    first.write("t", spark.range(3))
+    earlier = first.write("t", spark.range(3))
     first.write("t", spark.range(5))
     assert first.read("t").count() == 5
-    with pytest.raises(Exception):
-        TableStore(spark, scratch).write("t", spark.range(1))
-    assert first.read("t").count() == 5
+    other = TableStore(spark, scratch)
+    other.write("t", other.read("t").where("id > 0"))
+    assert first.read("t").count() == 4
+    assert earlier.count() == 3
 
 
 def test_lookup_by_key_flags_missing_rows(spark):
@@ -278,5 +279,5 @@ def test_created_jobs_keep_all_columns(spark):
     known = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/jobs", recursive=True))
     entrypoints.job_create(spark, data_dir("sf0.001")).count()
     (written,) = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/jobs", recursive=True)) - known
-    table = spark.read.parquet(written)
+    table = TableStore(spark, os.path.dirname(written)).read("jobs")
     assert "updated_at" in table.columns and not table.where("updated_at is null").count()
