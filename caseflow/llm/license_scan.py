@@ -1,15 +1,16 @@
-"""Licence notices in texts: exact phrases, and lines that contain most words of a template.
+"""Licence notices in texts: exact phrases, and runs of words that contain most words of a template.
 
-The second part is an exact set-similarity join between all lines and the templates. Template
-words are ordered by how often they occur in the whole corpus. A line that holds at least the
-given share of a template holds one of its rarest few words, so only lines with such a word are
-looked at. Their length, and how many rarer words they have already missed, rule most of them
-out before the exact comparison. The templates are a fixed, small set; every task has them.
+The second part is an exact set-similarity join between all runs of words, also across line
+breaks, and the templates. Template words are ordered by how often they occur in the whole corpus.
+A run that holds at least the given share of a template holds one of its rarest few words, so only
+runs with such a word are looked at, and of these only runs with enough words of the template. The
+templates are a fixed, small set; every task has them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,14 @@ TEMPLATES = {
     "provided that the following conditions are met": "bsd",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
 }
+# Words that tell one licence from another: a template that has some is found only with all of them.
+TELLING = "apache mit associated gnu nc attribution mozilla 2 3 4"
+# After a word of a licence's name, the words that make it another licence, unless the template has them too.
+VARIANTS = {
+    "gnu": "lesser library affero",
+    "cc": "nc sa nd",
+    "commons": "noncommercial commercial sharealike share noderivatives noderivs derivatives",
+}
 
 
 def code_set(text: str) -> np.ndarray:
@@ -66,55 +75,82 @@ def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return total
 
 
+@dataclass
+class Template:
+    """A template's words, from rare to frequent, as numbers in the vocabulary."""
+    label: str
+    words: np.ndarray
+    telling: np.ndarray
+    variants: np.ndarray
+    needed: int
+    longest: int
+
+
 class TemplateJoin:
-    """Templates as word sets ordered from rare to frequent, with an index of their prefixes."""
+    """Templates as word sets, and the search for runs of words that contain enough of one."""
 
     def __init__(self, templates: Mapping[str, str], vocabulary: np.ndarray, counts: np.ndarray, percent: int):
-        self.labels = list(templates.values())
-        self.ordered, self.needed = [], []
-        index: dict[int, list[tuple[int, int]]] = {}
-        for number, text in enumerate(templates):
+        self.vocabulary, self.templates = vocabulary, []
+        for text, label in templates.items():
             codes = code_set(text)
-            codes = codes[np.lexsort((codes, counts[members(codes, vocabulary)]))].tolist()
-            needed = -(-percent * len(codes) // 100)
-            self.ordered.append(codes)
-            self.needed.append(needed)
-            for place, code in enumerate(codes[:len(codes) - needed + 1]):
-                index.setdefault(code, []).append((number, place))
-        self.rare = np.array(sorted(index), np.uint64)
-        self.places = [index[code] for code in self.rare.tolist()]
-
-    def search(self, codes: np.ndarray, line_starts: np.ndarray) -> Iterator[tuple[int, str, float]]:
-        """The first word of every line that contains enough of a template, the label and the share."""
-        rare = members(codes, self.rare)
-        at = np.flatnonzero(rare >= 0)
-        lines = np.searchsorted(line_starts, at, side="right") - 1
-        candidates: dict[tuple[int, int], int] = {}
-        for line, word in zip(lines.tolist(), rare[at].tolist()):
-            for number, place in self.places[word]:
-                candidates[line, number] = min(place, candidates.get((line, number), place))
-        for (line, number), place in candidates.items():
-            start, end = line_starts[line], line_starts[line + 1]
-            ordered, needed = self.ordered[number], self.needed[number]
-            if end - start < needed or len(ordered) - place < needed:
+            words = members(codes, vocabulary)
+            needed = -(-percent * len(words) // 100)
+            variants = [code_set(others) for name, others in VARIANTS.items() if np.isin(code_set(name), codes).all()]
+            variants = np.setdiff1d(np.concatenate([np.zeros(0, np.uint64), *variants]), codes)
+            self.templates.append(Template(
+                label, words[np.lexsort((words, counts[words]))], words[np.isin(codes, code_set(TELLING))],
+                members(variants, vocabulary), needed, len(word_codes(pa.array([text]), LETTERS)[0]) * 100 // percent))
+
+    def search(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, str, float]]:
+        """Text, label and share for every run of words that contains enough of a template."""
+        words = members(codes, self.vocabulary)
+        at = np.flatnonzero(words >= 0)
+        words = words[at]
+
+        def places(wanted: np.ndarray) -> np.ndarray:
+            table = np.zeros(len(self.vocabulary), bool)
+            table[wanted] = True
+            return at[table[words]]
+
+        for template in self.templates:
+            rare = places(template.words[:len(template.words) - template.needed + 1])
+            if not len(rare):
+                continue
+            starts = places(template.words)  # the shortest run with the same words starts with one of them
+            ends = np.minimum(starts + template.longest, bounds[np.searchsorted(bounds, starts, side="right")])
+            variants = np.append(places(template.variants), len(codes))
+            ends = np.minimum(ends, variants[np.searchsorted(variants, starts)])
+            full = np.searchsorted(starts, ends) - np.arange(len(starts)) >= template.needed
+            starts, ends = starts[full], ends[full]
+            for some in (rare, *(places(word) for word in template.telling)):
+                holds = np.searchsorted(some, starts) < np.searchsorted(some, ends)
+                starts, ends = starts[holds], ends[holds]
+            if not len(starts):
                 continue
-            shared = len(set(ordered).intersection(codes[start:end].tolist()))
-            if shared >= needed:
-                yield int(start), self.labels[number], shared / len(ordered)
+            shared = np.zeros(len(starts), np.int64)
+            for word in template.words:
+                own = places(word)
+                shared += np.searchsorted(own, starts) < np.searchsorted(own, ends)
+            found = shared >= template.needed
+            texts = np.searchsorted(bounds, starts[found], side="right") - 1
+            for text, n in zip(texts.tolist(), shared[found].tolist()):
+                yield text, template.label, n / len(template.words)
 
 
 def license_notices(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                     templates: Mapping[str, str] = TEMPLATES, percent: int = 80) -> DataFrame:
-    """Per document where licence phrases stand and which licences its lines state.
+    """Per document where licence phrases stand and which licences it states.
 
     ``docs`` has doc_id and text; other columns are ignored. Words are runs of letters and digits,
     A-Z in lower case; null and wordless texts have none. Returns doc_id, n_words, n_base (places
     where the words of a phrase stand in a row), first_word and last_word (the smallest and largest
     of these places, counted from 0, or null), base_labels and labels (those of the phrases, and
-    with those of templates of which one line holds ``percent`` % of the distinct words), and score:
-    the largest share of a template in a line that reaches it, 1 with a phrase, else 0.
+    with those of stated templates), and score: the largest share of a stated template, 1 with a
+    phrase, else 0. A template is stated by words in a row that hold ``percent`` % of its distinct
+    words and all that tell its licence from others, and no word of a variant of that licence. Of
+    the words in a row, as many as the template has make at least ``percent`` %.
     """
-    vocabulary = np.unique(np.concatenate([code_set(t) for t in templates]))
+    vocabulary = np.unique(np.concatenate([code_set(t) for t in [*templates, *VARIANTS.values()]]))
     join = TemplateJoin(templates, vocabulary, word_counts(docs, vocabulary), percent)
     wanted: dict[int, dict[int, str]] = {}
     for phrase, label in phrases.items():
@@ -126,7 +162,6 @@ def license_notices(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
             data, offsets = text_bytes(part.column("text"))
             codes, word_starts = codes_of(data, offsets, LETTERS)
             bounds = np.searchsorted(word_starts, offsets)
-            line_starts = np.unique(np.searchsorted(word_starts, np.concatenate([offsets, np.flatnonzero(data == 10)])))
             places: list[list[int]] = [[] for _ in range(part.num_rows)]
             base: list[set[str]] = [set() for _ in places]
             added: list[set[str]] = [set() for _ in places]
@@ -140,8 +175,7 @@ def license_notices(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                         places[text].append(at - int(bounds[text]))
                         base[text].add(labels[int(runs[at])])
                         score[text] = 1
-            for at, label, share in join.search(codes, line_starts):
-                text = int(np.searchsorted(bounds, at, side="right")) - 1
+            for text, label, share in join.search(codes, bounds):
                 added[text].add(label)
                 score[text] = max(score[text], share)
             yield pa.RecordBatch.from_arrays([

@@ -154,6 +154,23 @@ def test_licence_phrases_and_templates(spark):
     assert found[3].base_labels == ["mit"] and found[4].labels == ["mpl"] and found[5].base_labels == ["cc-by"]
 
 
+def test_licence_notices_are_found_across_lines_and_told_apart(spark):
+    texts = {
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files": ["mit"],
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:": ["bsd"],
+        "Released under the Apache License": ["apache"],
+        "Licensed under CC BY 4.0": ["cc-by"],
+        "Licensed under\nCC BY-NC 4.0": ["cc-by", "cc-by-nc-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by"],
+        "This work is licensed under the GNU Lesser General Public License, version 3": [],
+        "This work is licensed under a Creative Commons Attribution 3.0 International License": [],
+        "Permission is hereby granted, free of charge, to any person": [],
+    }
+    rows = [(i, text, 0, "x") for i, text in enumerate(texts)]
+    found = by_id(license_notices(spark.createDataFrame(rows, COLUMNS).coalesce(1)))
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+
+
 def test_pages_take_the_longest_rule_and_the_standing_of_hosts(spark):
     link = '<a href="http://bad.example.net/es/1">x</a>'
     rows = [(1, "http://WWW.example.com/en/1?q", ""), (2, "http://a.example.com/en/", ""), (3, "http://a.example.com", ""),
