@@ -507,7 +507,7 @@ def sync_stream(spark: SparkSession, folder: str) -> DataFrame:
 # --- delivery and learning ------------------------------------------------------------------
 
 def soap_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Render and deliver the envelope of every due C case through the stand-in receiver.
+    """Render and deliver the envelope of every case through the stand-in receiver.
 
     The stand-in answers each case with its latest recorded receiver status (200 when
     there is none). Answers are stored once and returned: id, http_status, error,
@@ -516,9 +516,7 @@ def soap_delivery(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     store = run_store(spark, "soap_delivery")
     run = store.root.rsplit("/", 1)[-1]
-    due = dispatch.due_selection(t.cases).select("id")
-    payloads = summary.case_payload_rows(t.cases.join(due, on="id", how="left_semi"), t)
-    requests = (payloads.select("id", envelope(escape=True).alias("envelope"),
+    requests = (summary.case_payload_rows(t.cases, t).select("id", envelope(escape=True).alias("envelope"),
                                 F.concat_ws(":", F.lit(run), "id").alias("idempotency_key"))
                 .join(dispatch.recorded_answers(t.send_results, "id"), on="id", how="left"))
     answers = transport.deliver(requests, transport.RecordedReceiver(default_status=200), ["id"],

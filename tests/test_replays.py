@@ -255,6 +255,11 @@ def test_drain_backlog_equals_replay(spark, folder):
     assert got == replay_drain(folder, NOW)
 
 
+def test_every_rendered_envelope_is_delivered(spark, folder):
+    delivered = sorted(r.id for r in jobs.soap_delivery(spark, folder).collect())
+    assert delivered == sorted(r.id for r in jobs.soap_envelope(spark, folder).collect())
+
+
 def test_approx_queued_cases_within_tolerance(spark, folder):
     got = jobs.approx_queued_cases(spark, folder).toPandas()
     exact = duckdb.sql(f"""
