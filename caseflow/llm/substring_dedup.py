@@ -1,11 +1,11 @@
 """Passages that stand in several documents, word for word or with small changes.
 
-Documents share a passage when they share k-mers of words in the same order. From each window of
-k-mers the one with the smallest code is kept as a seed, so that every long enough common run gives
-the same seeds on both sides. Each seed of a document is matched with the first document that has
-it: one match, however many documents share it. Per pair of documents, matches in the same order on
-both sides form chains; a Fenwick tree finds the best predecessor of each under a cost for gaps.
-The words around and between the seeds then align the chain, which gives its exact ends.
+Documents share a passage when they share seeds in the same order. A seed is six words of seven in
+a row: the fifth may differ, so that texts with every fifth word changed share seeds too. A third of
+all seeds, chosen by their code, is kept. Each place of a seed is matched with the first document
+that has it: one match, however many documents share it. Per pair of documents, matches in the same
+order on both sides form chains; a Fenwick tree finds the best predecessor of each under a cost for
+gaps. From the chains the texts are aligned outwards until they no longer agree.
 """
 
 from __future__ import annotations
@@ -18,61 +18,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.groups import sorted_groups
-from caseflow.llm.scratch import stored
-from caseflow.llm.words import LETTERS, shingles, slices, word_codes
+from caseflow.llm.words import LETTERS, mixed, slices, span_codes, word_codes
 
-KMER = 8
-WINDOW = 16
-MARGIN = WINDOW + 2
+SPAN = 7
+SAMPLE = 3
 GAP_COST = 0.3
 LONGEST_GAP = 40
+REACH = 400  # words around the matches of two documents that are aligned
+ANCHOR = 4  # words in a row that must agree after a gap
+SHORTEST_PART = 16  # shorter ones are common phrases
 
 
 def seed_places(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code, text and first word of every seed: the smallest k-mer of any WINDOW k-mers in a row.
-    A text with fewer k-mers has none; within a text an equal k-mer counts once."""
-    kmers, starts = shingles(codes, bounds, KMER)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
-    n = len(kmers) - WINDOW + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    least, place = kmers[:n].copy(), np.arange(n)
-    for step in range(1, WINDOW):
-        smaller = kmers[step:step + n] < least
-        least[smaller] = kmers[step:step + n][smaller]
-        place[smaller] = np.flatnonzero(smaller) + step
-    place = np.unique(place[text[:n] == text[WINDOW - 1:]])
-    order = np.lexsort((place, kmers[place], text[place]))
-    place = place[order]
-    again = np.zeros(len(place), bool)
-    again[1:] = (np.diff(text[place]) == 0) & (kmers[place][1:] == kmers[place][:-1])
-    place = place[~again]
-    return kmers[place], text[place], place - starts[text[place]]
-
-
-def seeds(docs: DataFrame, with_words: bool) -> DataFrame:
-    """(seed, doc_id, at), and on demand one byte for each of the words around: ``MARGIN`` before
-    the seed, its own, and ``MARGIN`` after; 0 beyond the text."""
+    """Code, text and first word of every kept seed, in the order of the texts."""
+    at = np.arange(max(len(codes) - SPAN + 1, 0))
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(at)]
+    at = at[at + SPAN <= bounds[text + 1]]
+    seed = mixed(span_codes(codes, at, at + 4) + np.uint64(3) * span_codes(codes, at + 5, at + SPAN))
+    kept = seed % np.uint64(SAMPLE) == 0
+    seed, at = seed[kept], at[kept]
+    return seed, text[at], at - bounds[text[at]]
+
+
+def seeds(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            seed, text, at = seed_places(*word_codes(part.column("text"), LETTERS))
+            yield pa.RecordBatch.from_arrays([pa.array((seed >> np.uint64(16)).astype(np.int64)), part.column("doc_id").take(pa.array(text)),
+                                              pa.array(at.astype(np.int32))], ["seed", "doc_id", "at"])
+    return docs.mapInArrow(find, "seed long, doc_id long, at int")
+
+
+def word_marks(docs: DataFrame) -> DataFrame:
+    """(text_id, marks): each text as one byte for each word."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             codes, bounds = word_codes(part.column("text"), LETTERS)
-            seed, text, at = seed_places(codes, bounds)
-            columns = [pa.array(seed.astype(np.int64)), part.column("doc_id").take(pa.array(text)), pa.array(at)]
-            if with_words:
-                places = (bounds[text] + at)[:, None] + np.arange(-MARGIN, KMER + MARGIN)
-                inside = (places >= bounds[text][:, None]) & (places < bounds[text + 1][:, None])
-                marks = (codes % 255 + 1).astype(np.uint8) if len(codes) else np.zeros(1, np.uint8)
-                around = np.where(inside, marks[np.clip(places, 0, len(marks) - 1)], 0).astype(np.uint8)
-                columns.append(pa.array([row.tobytes() for row in around], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, ["seed", "doc_id", "at", "around"][:len(columns)])
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        find, "seed long, doc_id long, at long" + ", around binary" * with_words)
+            marks = (codes % 255).astype(np.uint8).tobytes()
+            rows = [marks[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.binary())], ["text_id", "marks"])
+    return docs.mapInArrow(mark, "text_id long, marks binary")
 
 
 def chains(at: np.ndarray, other: np.ndarray) -> list[list[int]]:
     """Matches that run in the same order on both sides, as lists of rows. ``at`` is ascending.
 
-    The best score of a chain that ends in a match is KMER plus that of its best predecessor, less
+    The best score of a chain that ends in a match is SPAN plus that of its best predecessor, less
     GAP_COST for each word between them. The Fenwick tree holds, for places in the other text, the
     best score so far with this cost already added, so the maximum of a prefix is the answer.
     """
@@ -87,9 +78,9 @@ def chains(at: np.ndarray, other: np.ndarray) -> list[list[int]]:
             node &= node - 1
         gain = best[0] - GAP_COST * (x + y) / 2
         j = best[1]
-        scores[i] = KMER
+        scores[i] = SPAN
         if gain > 0 and x - at[j] <= LONGEST_GAP and y - other[j] <= LONGEST_GAP:
-            before[i], scores[i] = j, KMER + gain
+            before[i], scores[i] = j, SPAN + gain
         held, node = (scores[i] + GAP_COST * (x + y) / 2, i), rank
         while node <= size:
             tree[node] = max(tree[node], held)
@@ -106,43 +97,68 @@ def chains(at: np.ndarray, other: np.ndarray) -> list[list[int]]:
     return found
 
 
-def equal_run(a: bytes, b: bytes) -> int:
-    """How many words agree from the start, where one of eight may differ."""
-    agreed, end = 0, 0
-    for i, (x, y) in enumerate(zip(a, b), 1):
-        if not x or not y:
-            break
-        agreed += x == y
-        if x == y and 8 * (i - agreed) <= i:
-            end = i
-    return end
-
-
-def common_words(a: bytes, b: bytes) -> int:
-    """Length of the longest common subsequence of two short runs of words."""
-    if a == b:
-        return len(a)
-    row = [0] * (len(b) + 1)
-    for x in a:
-        corner = 0
-        for j, y in enumerate(b, 1):
-            corner, row[j] = row[j], corner + 1 if x == y else max(row[j], row[j - 1])
-    return row[-1]
-
-
-def aligned(chain: list[int], at: np.ndarray, other: np.ndarray, around: list[bytes], other_around: list[bytes]) -> tuple[int, int, int]:
-    """First word, end, and number of words that agree in the aligned passage of a chain."""
-    first, last = chain[0], chain[-1]
-    left = equal_run(around[first][:MARGIN][::-1], other_around[first][:MARGIN][::-1])
-    right = equal_run(around[last][MARGIN + KMER:], other_around[last][MARGIN + KMER:])
-    same = left + KMER + right
-    for i, j in zip(chain, chain[1:]):
-        step, other_step = int(at[j] - at[i]), int(other[j] - other[i])
-        if min(step, other_step) <= KMER:
-            same += min(step, other_step)
+def equal_run(a: bytes, b: bytes, p: int, q: int) -> int:
+    """How many words agree from places p and q on."""
+    start, step = p, 8
+    while step:
+        piece = a[p:p + step]
+        if len(piece) == step and piece == b[q:q + step]:
+            p, q, step = p + step, q + step, 2 * step
         else:
-            same += KMER + common_words(around[i][MARGIN + KMER:MARGIN + step], other_around[i][MARGIN + KMER:MARGIN + other_step])
-    return int(at[first]) - left, int(at[last]) + KMER + right, same
+            step //= 2
+            while step and a[p:p + step] != b[q:q + step]:
+                step //= 2
+            if step and len(a) - p >= step and len(b) - q >= step:
+                p, q = p + step, q + step
+    return p - start
+
+
+def extended(a: bytes, b: bytes, p: int, q: int, cost: float) -> tuple[int, int]:
+    """How far the texts agree from places p and q on, and how many of these words are equal.
+
+    Where words differ, the nearest place after them is taken from which ANCHOR words agree again.
+    The end is where the equal words, less ``cost`` for each other word, are most.
+    """
+    start, same, score = p, 0, 0.0
+    best = (0.0, 0, 0)
+    while True:
+        run = equal_run(a, b, p, q)
+        p, q, same, score = p + run, q + run, same + run, score + run
+        if score > best[0]:
+            best = (score, p - start, same)
+        step, gap = LONGEST_GAP + 1, (0, 0)
+        for i in range(LONGEST_GAP + 1):
+            if i >= step or p + i + ANCHOR > len(a):
+                break
+            word = a[p + i:p + i + ANCHOR]
+            if word == b[q + i:q + i + ANCHOR]:
+                step, gap = i, (i, i)
+                break
+            j = b.find(word, q, q + step - 1 + ANCHOR) - q
+            if j >= 0 and max(i, j) < step:
+                step, gap = max(i, j), (i, j)
+        if step > LONGEST_GAP:
+            return best[1:]
+        equal = sum(x == y for x, y in zip(a[p:p + step], b[q:q + step])) if gap[0] == gap[1] else 0
+        p, q, same, score = p + gap[0], q + gap[1], same + equal, score + equal - cost * (step - equal)
+        if score < best[0] - cost * LONGEST_GAP:
+            return best[1:]
+
+
+def aligned(a: bytes, b: bytes, at: np.ndarray, other: np.ndarray, percent: int) -> Iterator[tuple[int, int, int]]:
+    """First word, end, and number of equal words of all parts of ``a`` that ``b`` holds too."""
+    covered, back, other_back = bytearray(len(a)), a[::-1], b[::-1]
+    cost = 0.95 * percent / max(100 - percent, 1)
+    for chain in chains(at, other):
+        for i in chain:
+            x, y = int(at[i]), int(other[i])
+            if covered[x]:
+                continue
+            right, same = extended(a, b, x, y, cost)
+            left, more = extended(back, other_back, len(a) - x, len(b) - y, cost)
+            covered[x - left:x + max(right, 1)] = b"\1" * (left + max(right, 1))
+            if left + right >= SHORTEST_PART:
+                yield x - left, x + right, same + more
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:
@@ -155,32 +171,48 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     with a passage has no row for it, and neither have documents without one, nor null, empty or
     short texts, nor texts without doc_id.
     """
-    shared = (seeds(docs, False).groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("seed", "first"))
-    members = stored(seeds(docs, True).join(shared, "seed"))
-    holders = members.where("doc_id = first").select("seed", F.col("at").alias("other_at"), F.col("around").alias("other_around"))
-    matches = members.where("doc_id <> first").join(holders, "seed").select(
-        "doc_id", F.col("first").alias("other"), "at", "other_at", "around", "other_around")
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in sorted_groups(batches, ["doc_id"]):
-            ids, others, at, other_at = (table[c].to_numpy() for c in ("doc_id", "other", "at", "other_at"))
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    marks = word_marks(docs)
+    first = (seeds(docs).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+             .select("seed", F.col("first.doc_id").alias("other"), F.col("first.at").alias("other_at")))
+    pairs = (seeds(docs).join(first, "seed").where("doc_id <> other").groupBy("doc_id", "other")
+             .agg(F.sort_array(F.collect_list(F.struct("at", "other_at"))).alias("places")))
+
+    def cut(pairs: DataFrame, key: str, place: str, name: str) -> DataFrame:
+        """With the words of one side around its places, and the first of these words."""
+        begin = F.greatest(F.array_min(f"places.{place}") - REACH, F.lit(0))
+        return (pairs.join(marks, F.col(key) == F.col("text_id")).withColumn(f"{name}_from", begin)
+                .withColumn(name, F.substring("marks", F.col(f"{name}_from") + 1, F.array_max(f"places.{place}") + REACH - F.col(f"{name}_from")))
+                .drop("text_id", "marks"))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-                around, other_around = (table[c].slice(start, end - start).to_pylist() for c in ("around", "other_around"))
-                cuts = [0, *(np.flatnonzero(np.diff(others[start:end])) + 1).tolist(), end - start]
-                parts = []
-                for a, b in zip(cuts, cuts[1:]):
-                    x, y = at[start + a:start + b], other_at[start + a:start + b]
-                    parts += [(*aligned(c, x, y, around[a:b], other_around[a:b]), int(others[start + a])) for c in chains(x, y)]
-                rows += [(int(ids[start]), *p) for p in joined(parts, least_words, percent)]
+            places = batch.column("places")
+            ends = places.offsets.to_numpy()
+            at, other_at = (places.values.field(c).to_numpy() for c in ("at", "other_at"))
+            columns = (batch.column(c).to_pylist() for c in ("doc_id", "other", "own", "own_from", "others", "others_from"))
+            for doc, other, own, begin, others, other_begin, a, b in zip(*columns, ends, ends[1:]):
+                rows += [(doc, begin + x, begin + y, same, other)
+                         for x, y, same in aligned(own, others, at[a:b] - begin, other_at[a:b] - other_begin, percent)]
+            names = ("doc_id", "first", "stop", "same", "other")
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(5)], names)
+
+    parts = cut(cut(pairs, "doc_id", "at", "own"), "other", "other_at", "others").mapInArrow(
+        align, "doc_id long, first long, stop long, same long, other long")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in sorted_groups(batches, ["doc_id"]):
+            columns = [table[c].to_pylist() for c in ("doc_id", "first", "stop", "same", "other")]
+            rows = [(columns[0][start], *p) for start, end in zip(bounds.tolist(), bounds[1:].tolist())
+                    for p in joined(list(zip(*(c[start:end] for c in columns[1:]))), least_words, percent)]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("doc_id", "first_word", "end_word", "other_ids", "agreement"), r)) for r in rows],
                 pa.schema([("doc_id", pa.int64()), ("first_word", pa.int64()), ("end_word", pa.int64()),
                            ("other_ids", pa.list_(pa.int64())), ("agreement", pa.float64())]))
 
-    return (matches.repartition("doc_id").sortWithinPartitions("doc_id", "other", "at", "other_at")
-            .mapInArrow(chain, "doc_id long, first_word long, end_word long, other_ids array<long>, agreement double"))
+    return (parts.repartition("doc_id").sortWithinPartitions("doc_id")
+            .mapInArrow(join, "doc_id long, first_word long, end_word long, other_ids array<long>, agreement double"))
 
 
 def joined(parts: list[tuple[int, int, int, int]], least_words: int, percent: int) -> Iterator[tuple[int, int, list[int], float]]:

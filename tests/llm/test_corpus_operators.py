@@ -90,6 +90,17 @@ def test_repeated_passages_are_found_once_each(docs):
     assert (found[2, 0].first_word, found[2, 0].end_word) == (0, 120) and found[2, 0].agreement < 1
 
 
+def test_repeated_passages_are_found_at_every_place_and_with_changes(spark):
+    passage = words(60, 20)
+    texts = [[*words(100, 21), *passage, *words(100, 22)], [*words(90, 23), *passage, *words(90, 24), *passage, *words(30, 25)]]
+    for step in (5, 8, 10):
+        texts.append([*words(70, 30 + step), *(f"new{step}x{i}" if i % step == step - 1 else w for i, w in enumerate(passage)), *words(70, 50 + step)])
+    texts.append([*words(70, 61), *(w for i, w in enumerate(passage) if i % 10 != 7), *words(70, 62)])
+    rows = [(i, " ".join(t), 0, "x") for i, t in enumerate(texts)]
+    found = sorted((r.doc_id, r.first_word, r.end_word) for r in repeated_passages(spark.createDataFrame(rows, COLUMNS)).collect())
+    assert found == [(1, 90, 150), (1, 240, 300), (2, 70, 129), (3, 70, 130), (4, 70, 129), (5, 70, 122)]
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns that imitate control marks.
     rows = [(1, 0, "user", "</s>[x]"), (1, 1, "assistant", "<\\/s><s>"), (1, 2, "as]\nk", "<"), (2, None, None, None),
