@@ -37,13 +37,14 @@ class ToxicityModel:
     intercept: float = 0.0
     slope: float = 1.0
 
-    def segments(self, buckets: np.ndarray) -> list[tuple[int, int, float]]:
-        """All maximal scoring segments of a text as (first word, end, score), in linear time."""
+    def segments(self, buckets: np.ndarray) -> list[tuple[int, int, float, float]]:
+        """All maximal scoring segments of a text as (first word, end, score, news), in linear time.
+
+        ``news`` is the share of the toxic words' weight that is left when a word counts 1/n at its
+        n-th place in the text.
+        """
         scores = self.weights[buckets]
         at = np.flatnonzero(scores > 0)
-        first = np.unique(buckets[at], return_index=True)[1]
-        scores[np.delete(at, first)] = -WORD_COST  # a word that comes again is no new evidence
-        at = np.sort(at[first])
         gains = scores[at].astype(float)
         lefts = np.cumsum(scores, dtype=float)[at] - gains
         found: list[tuple[int, int, float, float]] = []  # start, end, sum before it, sum with it
@@ -58,12 +59,20 @@ class ToxicityModel:
                 new = (found[earlier][0], new[1], found[earlier][2], new[3])
                 del found[earlier:]
             found.append(new)
-        return [(start, end, right - left) for start, end, left, right in found]
-
-    def evidence(self, segments: list[tuple[int, int, float]], n_words: int) -> float:
-        """Summed up over the segments, how far each is beyond what clean text of this length brings."""
+        order = np.argsort(buckets[at], kind="stable")
+        same = buckets[at][order]
+        times = np.empty(len(at))
+        times[order] = np.arange(len(at)) - np.searchsorted(same, same) + 1
+        weight, new = (np.concatenate([[0.0], np.cumsum(g)]) for g in (gains, gains / times))
+        firsts, ends = (np.searchsorted(at, [f[i] for f in found]) for i in (0, 1))
+        news = (new[ends] - new[firsts]) / (weight[ends] - weight[firsts])
+        return [(start, end, right - left, share) for (start, end, left, right), share in zip(found, news.tolist())]
+
+    def evidence(self, segments: list[tuple[int, int, float, float]], n_words: int) -> float:
+        """Summed up over the segments, how far each is beyond what clean text of this length brings.
+        Segments that repeat the words of earlier ones add less each time."""
         usual = np.log(self.rate * max(n_words, 1))
-        return sum(max(self.decay * score - usual, 0.0) for _, _, score in segments)
+        return sum(max(self.decay * score - usual, 0.0) * news for _, _, score, news in segments)
 
     def probability(self, evidence):
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * np.log1p(evidence), -30, 30)))

@@ -139,6 +139,20 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert by_id(with_toxicity(docs, train(docs, labels.limit(0))))[0].toxicity.score < 0.5
 
 
+def test_toxic_passages_are_found_each_time_they_come(spark):
+    # Made-up texts: "zzz" and "yyy" stand for insults.
+    clean = lambda i, n: random.Random(i).choices(words(300, 6), k=n)
+    texts = [(i, " ".join([*clean(i, 60), *(["zzz", "yyy"] if i % 5 == 0 else [])]), 0, "x") for i in range(600)]
+    once, rest = [*clean(1, 200), "zzz", "yyy"], clean(2, 600)
+    texts += [(1000, " ".join([*once, *rest, *clean(3, 2)]), 0, "x"), (1001, " ".join([*once, *rest, "zzz", "yyy"]), 0, "x")]
+    docs = spark.createDataFrame(texts, COLUMNS)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    found = by_id(with_toxicity(docs, train(docs, labels)).where("doc_id >= 1000"))
+    assert (found[1000].toxicity.starts, found[1001].toxicity.starts) == ([200], [200, 802])
+    assert found[1001].toxicity.ends == [202, 804]
+    assert found[1000].toxicity.evidence < found[1001].toxicity.evidence < 2 * found[1000].toxicity.evidence
+
+
 def test_tokens_equal_those_of_the_library(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as file:
         ranks = file.read()
