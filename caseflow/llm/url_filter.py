@@ -54,27 +54,28 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
             .join(known, "b").join(known.withColumnRenamed("b", "a"), "a"))
 
 
-def spread(hosts: DataFrame, links: DataFrame, damping: float, rounds: int) -> DataFrame:
+def spread(hosts: DataFrame, links: DataFrame, damping: float, least: float) -> DataFrame:
     """Personalised PageRank from two seeds at once: trust from ``allowed`` along the links, distrust from
-    ``blocked`` against them. Each round a host keeps part of its seed and gets an equal share from every
-    host that a link reaches it from. Returns host, trust and distrust."""
+    ``blocked`` against them. A host starts with part of its seed. Each round passes what a host got in
+    the round before on, in equal shares, to every host that a link leads to, until no score grows by
+    ``least`` or more. Returns host, trust and distrust."""
     directed = links.select("a", "b", F.lit("trust").alias("kind")).unionByName(
         links.select(F.col("b").alias("a"), F.col("a").alias("b"), F.lit("distrust").alias("kind")))
     shares = stored(directed.join(directed.groupBy("a", "kind").agg(F.count("*").alias("out")), ["a", "kind"]))
-    seeds = stored(hosts.select("host", F.explode(F.create_map(
-        F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "seed")))
-    scores = seeds.select("host", "kind", F.col("seed").alias("score"))
-    for _ in range(rounds):
-        passed = (shares.join(scores.withColumnRenamed("host", "a"), ["a", "kind"])
-                  .groupBy(F.col("b").alias("host"), "kind").agg(F.sum(F.col("score") / F.col("out")).alias("got")))
-        scores = stored(seeds.join(passed, ["host", "kind"], "left").select(
-            "host", "kind", ((1 - damping) * F.col("seed") + damping * F.coalesce("got", F.lit(0.0))).alias("score")))
+    got = stored(hosts.select("host", F.explode(F.create_map(
+        F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "seed"))
+        .select("host", "kind", ((1 - damping) * F.col("seed")).alias("score")))
+    scores, largest = got, least
+    while largest >= least:
+        got = stored(shares.join(got.where("score > 0").withColumnRenamed("host", "a"), ["a", "kind"])
+                     .groupBy(F.col("b").alias("host"), "kind").agg((damping * F.sum(F.col("score") / F.col("out"))).alias("score")))
+        scores, largest = scores.unionByName(got), got.agg(F.max("score")).first()[0] or 0.0
     of_kind = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind)
     return scores.groupBy("host").agg(of_kind("trust"), of_kind("distrust"))
 
 
 def judged_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, threshold: float = 0.02,
-                 damping: float = 0.85, rounds: int = 6) -> DataFrame:
+                 damping: float = 0.85) -> DataFrame:
     """Per page: page_id, host, path, rule, verdict, and trust and distrust of its host.
 
     ``pages`` has page_id, url and html; other columns are ignored. A rule fits its host and all
@@ -94,7 +95,7 @@ def judged_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES
     )).alias("host")).where("host like '%.%'").distinct().join(hosts, "host", "left_anti")
     hosts = stored(hosts.unionByName(above.select("host", F.lit(0.0).alias("allowed"), F.lit(0.0).alias("blocked"))))
     links = stored(host_links(placed, hosts))
-    standing = spread(hosts, links, damping, rounds)
+    standing = spread(hosts, links, damping, threshold / 100)
     by_host = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
     return (placed.drop("html").join(standing, "host")
             .select("page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "trust", "distrust"))

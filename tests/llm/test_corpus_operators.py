@@ -205,3 +205,11 @@ def test_pages_take_the_longest_rule_and_the_standing_of_hosts(spark):
         ("www.example.com/en/", "allow"), ("example.com/en/", "block"), (None, found[3].verdict), ("net/es/", "block"),
         (None, "block"), (None, "allow"), (None, "allow"), (None, "allow")]
     assert (found[1].host, found[1].path, found[7].host) == ("www.example.com", "/en/1", "")
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = ["bad.net/es/", *(f"fan{i}.org/" for i in range(1, 8))]
+    rows = [(i, f"http://{host}", f'<a href="http://{hosts[i - 1]}">x</a>' if i else "") for i, host in enumerate(hosts)]
+    found = by_id(judged_pages(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert all(row.verdict == "block" for row in found.values())
+    assert found[7].distrust == pytest.approx(0.15 * 0.85 ** 7)
