@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_bpe
+from caseflow.llm import byte_bpe, quality
 from caseflow.llm.decontamination import contamination
 from caseflow.llm.embedding_dedup import near_vectors
+from caseflow.llm.hard_negatives import hard_negatives
 from caseflow.llm.license_scan import license_notices
 from caseflow.llm.line_dedup import without_repeated_lines
 from caseflow.llm.ngram_join import similar_documents
 from caseflow.llm.substring_dedup import repeated_passages
+from caseflow.llm.token_alignment import file_bytes, token_links
 from caseflow.llm.toxicity import train, with_toxicity
 from caseflow.llm.url_filter import judged_pages
 
@@ -87,3 +89,29 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds too, also with small changes."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary lie on every document.
+
+    The vocabularies come from a folder of tokenizer files, by default TOKENIZER_DIR."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    root = tokenizers if ":" in tokenizers else f"file://{tokenizers}"
+    return token_links(table(spark, folder, "documents"), file_bytes(spark, f"{root}/byte_bpe_50k.json"),
+                       file_bytes(spark, f"{root}/piece_bpe_32k.model"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels of three quarters of the ids."""
+    docs = table(spark, folder, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    model = quality.train(docs, table(spark, folder, "labels"), usable=fold != 2)
+    found = quality.with_quality(docs.select("doc_id", "text"), model)
+    score = F.col("quality.score")
+    return found.select("doc_id", (fold == 2).alias("held_out"), score.alias("score"),
+                        (score >= 0.7).cast("int").alias("predicted"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector as anchor."""
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
