@@ -83,6 +83,12 @@ def tokenizer_pair(byte_level: bytes, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
+def given_back(words: list[bytes], ids: list[list[int]], token_bytes: list[bytes]) -> np.ndarray:
+    """Whether the bytes of each word's tokens are those of the word."""
+    parts = [b"".join([token_bytes[i] for i in row]) for row in ids]
+    return np.ones(len(words), bool) if parts == words else np.array([x == y for x, y in zip(parts, words)], bool)
+
+
 class AlignedWords:
     """Different words, aligned all at once: their tokens stand one after the other, and as no token
     spans two words, one pass over the ends of all tokens finds the groups and links of each."""
@@ -92,8 +98,7 @@ class AlignedWords:
         a = [e.ids for e in pair.a.encode_batch_fast(spaced, add_special_tokens=False)] if words else []
         b = pair.b.encode(words, num_threads=1) if words else []
         whole = [w.encode() for w in spaced]
-        self.sound = np.array([b"".join([pair.b_bytes[i] for i in y]) == w == b"".join([pair.a_bytes[i] for i in x])
-                               for x, y, w in zip(a, b, whole)], bool)
+        self.sound = given_back(whole, a, pair.a_bytes) & given_back(whole, b, pair.b_bytes)
         for i in np.flatnonzero(~self.sound):
             a[i], b[i], whole[i] = [], [], b""
         self.n_a, self.n_b = (np.array([len(x) for x in side], np.int64) for side in (a, b))
@@ -121,10 +126,11 @@ class AlignedWords:
 
 def aligned_block(pair: TokenizerPair, block: int, doc_ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
     """The rows of one block of texts."""
-    known: dict[str, int] = {}
-    rows = [[known.setdefault(word, len(known)) for word in WORD_BREAK.split(text)] if text else [] for text in texts]
-    words = AlignedWords(pair, list(known))
-    rows = [np.array(row if words.sound[row].all() else [], np.int64) for row in rows]
+    split = [WORD_BREAK.split(text) if text else [] for text in texts]
+    different = list(dict.fromkeys(chain.from_iterable(split)))
+    words, place = AlignedWords(pair, different), dict(zip(different, range(len(different))))
+    rows = [np.array([place[word] for word in row], np.int64) for row in split]
+    rows = [row if words.sound[row].all() else row[:0] for row in rows]
     bounds = np.cumsum([0, *map(len, rows)])
     flat = np.concatenate([np.zeros(0, np.int64), *rows])
 
@@ -136,11 +142,13 @@ def aligned_block(pair: TokenizerPair, block: int, doc_ids: pa.Array, texts: lis
                for row in rows]
     word_ends = np.cumsum(words.n_links)
     counted = [np.unique(row, return_counts=True) for row in rows]
-    n_texts = np.zeros(len(words.pairs), np.int64)
+    n_texts, last = np.zeros(len(words.pairs), np.int64), np.zeros(len(words.pairs), np.int64)
     for used, _ in counted:
         n = words.n_links[used]
         at = np.arange(n.sum()) + np.repeat(word_ends[used] - np.cumsum(n), n)
-        n_texts[np.unique(words.links[at])] += 1
+        found, places = words.links[at], np.arange(len(at))
+        last[found] = places  # so that each pair counts where it stands last
+        n_texts[found[last[found] == places]] += 1
 
     a, b = words.pairs >> PAIR_SHIFT, words.pairs & (1 << PAIR_SHIFT) - 1
     same = pair.same[a] == b
