@@ -15,7 +15,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -29,7 +29,8 @@ from tokenizers import Tokenizer
 from caseflow.llm.scratch import stored
 from caseflow.llm.words import list_column
 
-BLOCK_BYTES = 16 << 20
+BLOCK_CHARS = 8 << 20
+ENCODED_WORDS = 10_000
 PAIR_SHIFT = 20  # a pair of ids is one number, with that of B in the lower bits
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 
@@ -70,6 +71,12 @@ class TokenizerPair:
         self.texts = np.array([f"{i}{sign}" for n, signs in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;"))
                                for sign in signs for i in range(n)], object)
 
+    def encode_a(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.a.encode_batch_fast([f" {word}" for word in words], add_special_tokens=False)]
+
+    def encode_b(self, words: list[str]) -> list[list[int]]:
+        return self.b.encode(words, num_threads=1)  # adds the space itself
+
     def _piece_bytes(self, i: int) -> bytes:
         if self.b.is_control(i) or self.b.is_unknown(i):
             return b""
@@ -83,10 +90,18 @@ def tokenizer_pair(byte_level: bytes, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-def given_back(words: list[bytes], ids: list[list[int]], token_bytes: list[bytes]) -> np.ndarray:
-    """Whether the bytes of each word's tokens are those of the word."""
-    parts = [b"".join([token_bytes[i] for i in row]) for row in ids]
-    return np.ones(len(words), bool) if parts == words else np.array([x == y for x, y in zip(parts, words)], bool)
+def tokens_of(words: list[str], encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all words one after the other, how many each has, and whether their bytes are a space and
+    the word. Encodes a part of the words at a time, as the encoder's answers take much memory."""
+    ids, counts, sound = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    for start in range(0, len(words), ENCODED_WORDS):
+        part = words[start:start + ENCODED_WORDS]
+        rows = encode(part)
+        sound.append(np.array([b"".join([token_bytes[i] for i in row]) == b" " + word.encode() for row, word in zip(rows, part)], bool))
+        counts.append(np.array([len(row) for row in rows], np.int64))
+        ids.append(np.fromiter(chain.from_iterable(rows), np.int64, counts[-1].sum()))
+    return np.concatenate(ids), np.concatenate(counts), np.concatenate(sound)
 
 
 class AlignedWords:
@@ -94,17 +109,13 @@ class AlignedWords:
     spans two words, one pass over the ends of all tokens finds the groups and links of each."""
 
     def __init__(self, pair: TokenizerPair, words: list[str]):
-        spaced = [f" {word}" for word in words]
-        a = [e.ids for e in pair.a.encode_batch_fast(spaced, add_special_tokens=False)] if words else []
-        b = pair.b.encode(words, num_threads=1) if words else []
-        whole = [w.encode() for w in spaced]
-        self.sound = given_back(whole, a, pair.a_bytes) & given_back(whole, b, pair.b_bytes)
-        for i in np.flatnonzero(~self.sound):
-            a[i], b[i], whole[i] = [], [], b""
-        self.n_a, self.n_b = (np.array([len(x) for x in side], np.int64) for side in (a, b))
-        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
-        ends = np.cumsum([len(w) for w in whole], dtype=np.int64)
+        a, self.n_a, a_sound = tokens_of(words, pair.encode_a, pair.a_bytes)
+        b, self.n_b, b_sound = tokens_of(words, pair.encode_b, pair.b_bytes)
+        self.sound = a_sound & b_sound
+        a, b = a[np.repeat(self.sound, self.n_a)], b[np.repeat(self.sound, self.n_b)]
+        self.n_a, self.n_b = self.n_a * self.sound, self.n_b * self.sound
         a_ends, b_ends = np.cumsum(pair.a_lengths[a]), np.cumsum(pair.b_lengths[b])
+        ends = np.concatenate([[0], a_ends])[np.cumsum(self.n_a)]
 
         # Between two neighbouring ends of any tokens lies one token of each side: a link.
         cuts = np.union1d(a_ends, b_ends)
@@ -193,7 +204,7 @@ def token_links(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
                 ids.append(doc_id)
                 texts.append(text.as_py())
                 size += len(texts[-1] or "")
-                if size >= BLOCK_BYTES:
+                if size >= BLOCK_CHARS:
                     yield aligned_block(pair, block, pa.array(ids, pa.int64()), texts)
                     ids, texts, size, block = [], [], 0, block + 1
         if ids:
