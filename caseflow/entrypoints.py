@@ -10,14 +10,14 @@ other values.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.render import soap_envelope as envelope
 from caseflow.operators import delivery, jobs, quality
-from caseflow.plans import dispatch, monitoring, queue, risk, summary, worker
+from caseflow.plans import dispatch, history, monitoring, queue, risk, service, summary, worker
 from caseflow.session import checkpoint_root
 from caseflow.sources import transport
 from caseflow.sources.store import TableStore
@@ -177,6 +177,16 @@ def latest_event_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.latest_event_per_user(_tables(spark, folder))
 
 
+def summary_refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored summary rows a refresh since 2026-06-01 would replace, per case and with the cause."""
+    return summary.refresh_plan(_tables(spark, folder), DEFAULT_SINCE)
+
+
+def case_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each case stayed in each work status, from its tracking notes."""
+    return history.status_spells(_tables(spark, folder).tracking_notes)
+
+
 # --- queue ------------------------------------------------------------------------------
 
 def work_item_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,6 +470,22 @@ def worker_run(spark: SparkSession, folder: str) -> DataFrame:
     return worker.worker_run(_tables(spark, folder), run_store(spark, "worker_run"), DEFAULT_NOW)
 
 
+def sync_service_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Rescue stuck cases, dispatch all due ones, and let the worker take every stored item."""
+    return service.service_round(_tables(spark, folder), run_store(spark, "sync_service_round"), DEFAULT_NOW)
+
+
+def monthly_sync_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The sync replayed in monthly passes from February 2025 to July 2026, every send of every pass."""
+    return service.monthly_replay(_tables(spark, folder), run_store(spark, "monthly_sync_replay"),
+                                  service.month_starts(datetime(2025, 2, 1), datetime(2026, 7, 1)))
+
+
+def partner_resync(spark: SparkSession, folder: str) -> DataFrame:
+    """What the partner holds of every C case; outdated copies that no sync would renew are queued again."""
+    return service.partner_resync(_tables(spark, folder), run_store(spark, "partner_resync"), DEFAULT_NOW)
+
+
 # --- streaming ------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, folder: str, table: str):
@@ -524,6 +550,30 @@ def soap_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return store.write("answers", answers)
 
 
+def endpoint_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Send every claimed case to a stand-in receiver without waiting; return the delivery log."""
+    log = service.deliver_claimed(_tables(spark, folder), run_store(spark, "endpoint_delivery"),
+                                  transport.RecordedReceiver(default_status=200), DEFAULT_NOW, least_seconds=0,
+                                  partitions=spark.sparkContext.defaultParallelism)
+    return log.select(*service.ENDPOINT_DELIVERY_COLUMNS)
+
+
+def send_claimed(spark: SparkSession, folder: str, store_folder: str, address: str, timeout_s: float = 30.0,
+                 least_seconds: float = service.LEAST_SECONDS_PER_CASE, partitions: int = 1) -> DataFrame:
+    """Send every claimed case to the receiver at ``address`` and settle it in the store; return the log.
+
+    At most one case is sent every ``least_seconds``, by however many ``partitions``.
+    """
+    receiver = transport.HttpReceiver(address, timeout_s)
+    return service.deliver_claimed(_tables(spark, folder), TableStore(spark, store_folder), receiver,
+                                   datetime.now(timezone.utc).replace(tzinfo=None), least_seconds, partitions)
+
+
+def attempt_payload_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and hash of the envelope that each delivery attempt carried, with the note known then."""
+    return history.attempt_payloads(_tables(spark, folder))
+
+
 def delivery_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Train the failure-risk model on attempts before 2026 and score the later ones; the
     model is kept in the run's folder for later scoring."""

@@ -24,7 +24,7 @@ from caseflow.functions.render import soap_envelope
 from caseflow.operators.delivery import latest_attempt_per_case, outcome_label
 from caseflow.operators.relational import dense_ids, keyed_update
 from caseflow.plans.queue import decoded_messages
-from caseflow.plans.summary import case_payload_rows
+from caseflow.plans.summary import selected_payloads
 from caseflow.sources import transport as tx
 from caseflow.sources.store import TableStore
 from caseflow.sources.tables import CaseTables
@@ -98,17 +98,19 @@ def next_batch(store: TableStore, name: str = "outbox") -> int:
 
 
 def outbox_append(picked: DataFrame, store: TableStore, batch_id: int, name: str = "outbox",
-                  queued_at: datetime | None = None) -> DataFrame:
+                  queued_at: datetime | None = None, source: str = "dispatch") -> DataFrame:
     """Write the work items of ``picked`` as batch ``batch_id`` of the outbox.
 
     The outbox is partitioned by batch; writing a batch again replaces only that batch, and
     empties it when nothing is picked. Each item is stored with a message id made from its batch
-    and case, and its queueing time (by default the current one), for ``queued_items``.
+    and case, its queueing time (by default the current one) and the ``source`` that queued it,
+    for ``queued_items``.
     Returns the rows of the batch as stored.
     """
     rows = outbox_rows(picked, batch_id)
     stored = rows.select("*", F.xxhash64("batch_id", "voc_master_id").alias("msg_id"),
-                         (F.localtimestamp() if queued_at is None else ntz(queued_at)).alias("enqueued_at"))
+                         (F.localtimestamp() if queued_at is None else ntz(queued_at)).alias("enqueued_at"),
+                         F.lit(source).alias("source"))
     store.replace_batch(name, stored.drop("batch_id"), batch_id)
     return store.read_partition(name, stored, "batch_id", batch_id).select(*rows.columns)
 
@@ -162,7 +164,8 @@ def rescue_stuck(tables: CaseTables, store: TableStore, now: datetime,
         "id", "voc_no", F.col("last_run_date").alias("stuck_since")))
     store.write("sync_state", sync_state(cases).withColumn(
         "last_run_date", F.when(stuck, ntz(now)).otherwise(F.col("last_run_date"))))
-    outbox_append(rescued.select("id", "voc_no"), store, batch_id or next_batch(store), queued_at=now)
+    outbox_append(rescued.select("id", "voc_no"), store, batch_id or next_batch(store), queued_at=now,
+                  source="rescue")
     return rescued
 
 
@@ -212,9 +215,7 @@ def sync_cycle(tables: CaseTables, store: TableStore, now: datetime, prefix: str
         claim_due(cases, prefix, now) if limit is None else claim(cases, picked, now)))
     outbox_append(picked.select("id", "voc_no"), store, batch_id, queued_at=now)
 
-    payloads = case_payload_rows(cases.join(picked.select("id"), on="id", how="left_semi"),
-                                 tables)
-    requests = payloads.select(
+    requests = selected_payloads(picked.select("id"), tables).select(
         "id", soap_envelope(escape=True).alias("envelope"),
         F.concat_ws(":", F.col("id"), F.lit(str(batch_id))).alias("idempotency_key"))
     if receiver is None:

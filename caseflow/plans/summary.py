@@ -9,8 +9,10 @@ and one shuffle on the case id, shared by the detail join and the latest-note jo
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.predicates import ntz, prefix_match
@@ -134,6 +136,13 @@ def case_payload_rows(cases: DataFrame, tables: CaseTables,
                             F.col("note_created_at").alias("created_at"))
 
 
+def selected_payloads(ids: DataFrame, tables: CaseTables, tracking_notes: DataFrame | None = None) -> DataFrame:
+    """Payload rows of the cases in ``ids`` (a column ``id``). Only their notes are ranked."""
+    notes = tables.tracking_notes if tracking_notes is None else tracking_notes
+    own = notes.join(ids.select(F.col("id").alias("voc_master_id")), on="voc_master_id", how="left_semi")
+    return case_payload_rows(tables.cases.join(ids, on="id", how="left_semi"), tables, own)
+
+
 def case_payload(tables: CaseTables) -> DataFrame:
     """The payload fields of every case (all prefixes), one row per case."""
     return case_payload_rows(tables.cases, tables)
@@ -150,11 +159,7 @@ def queued_case_payloads(tables: CaseTables) -> DataFrame:
 
     The queued ids filter the cases and, before the latest-note window, the notes.
     """
-    ids = queued_case_ids(tables.work_items)
-    cases = tables.cases.join(ids, on="id", how="left_semi")
-    notes = tables.tracking_notes.join(
-        ids.withColumnRenamed("id", "voc_master_id"), on="voc_master_id", how="left_semi")
-    return case_payload_rows(cases, tables, notes).withColumnRenamed("id", "case_id")
+    return selected_payloads(queued_case_ids(tables.work_items), tables).withColumnRenamed("id", "case_id")
 
 
 def soap_envelopes(tables: CaseTables, escape: bool = True) -> DataFrame:
@@ -172,16 +177,12 @@ def unsafe_xml_payloads(tables: CaseTables) -> DataFrame:
                    .where(F.size("fields") > 0))
 
 
-def summary_fanout(tables: CaseTables, prefix: str = "C") -> DataFrame:
-    """Prefix cases that the summary repeats: detail, mapping and status match counts.
+def match_counts(cases: DataFrame, details: DataFrame, tables: CaseTables) -> DataFrame:
+    """``cases`` (id, status and taxonomy keys) with their numbers of mapping and status matches and
+    the columns of ``details`` (one row per voc_master_id), all null without a match.
 
-    Counts are aggregated before joining (the maps are small and broadcast), so no case
-    row is multiplied to find its fan-out.
+    Counts are aggregated before joining, so no case row is multiplied to find its fan-out.
     """
-    cases = tables.cases.where(prefix_match("voc_no", prefix)).select(
-        "id", "status", *CASE_TAXONOMY_KEYS)
-    details = (tables.case_details.groupBy("voc_master_id")
-               .agg(F.count(F.lit(1)).alias("detail_rows")))
     mapping_counts = (
         tables.taxonomy_map.dropna(subset=list(MAP_TAXONOMY_KEYS))
         .groupBy(*MAP_TAXONOMY_KEYS).agg(F.count(F.lit(1)).alias("mapping_rows"))).alias("_m")
@@ -189,18 +190,50 @@ def summary_fanout(tables: CaseTables, prefix: str = "C") -> DataFrame:
         tables.status_map.where(F.col("status_en").isNotNull())
         .groupBy("status_en").agg(F.count(F.lit(1)).alias("status_rows")))
     cond = [cases[k] == F.col(f"_m.{m}") for k, m in zip(CASE_TAXONOMY_KEYS, MAP_TAXONOMY_KEYS)]
-    joined = (cases.join(mapping_counts, on=cond, how="left")
-                   .select(cases["id"], cases["status"], F.col("_m.mapping_rows")))
-    joined = joined.join(status_counts, on=joined["status"] == status_counts["status_en"],
-                         how="left")
-    joined = joined.join(details, on=joined["id"] == details["voc_master_id"], how="left")
-    d = F.coalesce(F.col("detail_rows"), F.lit(0)).cast("bigint")
-    m = F.coalesce(F.col("mapping_rows"), F.lit(0)).cast("bigint")
-    s = F.coalesce(F.col("status_rows"), F.lit(0)).cast("bigint")
-    total = F.greatest(d, F.lit(1)) * F.greatest(m, F.lit(1)) * F.greatest(s, F.lit(1))
-    return (joined.select("id", d.alias("detail_rows"), m.alias("mapping_rows"),
-                          s.alias("status_rows"), total.cast("bigint").alias("summary_rows"))
-                  .where(F.col("summary_rows") > 1))
+    joined = cases.join(mapping_counts, on=cond, how="left").select(cases["*"], F.col("_m.mapping_rows"))
+    joined = joined.join(status_counts, on=joined["status"] == status_counts["status_en"], how="left")
+    return joined.join(details, on=joined["id"] == details["voc_master_id"], how="left")
+
+
+def summary_rows(*matches: str) -> Column:
+    """Rows that a case takes in the summary: a side without a match gives one."""
+    rows = [F.greatest(F.coalesce(F.col(name), F.lit(0)), F.lit(1)).cast("bigint") for name in matches]
+    return reduce(mul, rows)
+
+
+def summary_fanout(tables: CaseTables, prefix: str = "C") -> DataFrame:
+    """Prefix cases that the summary repeats: detail, mapping and status match counts."""
+    cases = tables.cases.where(prefix_match("voc_no", prefix)).select("id", "status", *CASE_TAXONOMY_KEYS)
+    details = tables.case_details.groupBy("voc_master_id").agg(F.count(F.lit(1)).alias("detail_rows"))
+    counts = ("detail_rows", "mapping_rows", "status_rows")
+    return (match_counts(cases, details, tables)
+            .select("id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in counts],
+                    summary_rows(*counts).alias("summary_rows"))
+            .where(F.col("summary_rows") > 1))
+
+
+def refresh_plan(tables: CaseTables, since: datetime, prefix: str = "C") -> DataFrame:
+    """What a refresh of the summary as of ``since`` would replace, one row per changed prefix case.
+
+    Returns id, voc_no, the causes (edited, noted, detail_changed), stored_rows (rows that the
+    summary of the cases and details created up to ``since`` has for it) and new_rows (rows that
+    would be written). Both come from match counts, without building any summary row.
+    """
+    since_lit = ntz(since)
+    details = tables.case_details.groupBy("voc_master_id").agg(
+        F.count(F.lit(1)).alias("detail_rows"), F.count_if(F.col("created_at") <= since_lit).alias("old_detail_rows"),
+        F.max(F.col("updated_at") > since_lit).alias("detail_changed"))
+    noted = (tables.tracking_notes.where(F.col("created_at") > since_lit).select(F.col("voc_master_id").alias("id"))
+             .distinct().withColumn("noted", F.lit(True)))
+    cases = tables.cases.where(prefix_match("voc_no", prefix)).select(
+        "id", "voc_no", "status", "created_at", (F.col("updated_at") > since_lit).alias("edited"), *CASE_TAXONOMY_KEYS)
+    flags = ("edited", "noted", "detail_changed")
+    old_rows = summary_rows("old_detail_rows", "mapping_rows", "status_rows")
+    return (match_counts(cases, details, tables).join(noted, on="id", how="left")
+            .select("id", "voc_no", *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in flags],
+                    F.when(F.col("created_at") <= since_lit, old_rows).otherwise(0).alias("stored_rows"),
+                    summary_rows("detail_rows", "mapping_rows", "status_rows").alias("new_rows"))
+            .where("edited or noted or detail_changed"))
 
 
 # DuckDB statement of the flagship summary over the stored tables, used by the tests.
@@ -241,3 +274,30 @@ joined AS (
   LEFT JOIN latest l ON l.voc_master_id = c.id)
 SELECT id, voc_no, cc_code, "desc", status, cc_maping, detail, created_at FROM joined WHERE rn = 1
 """
+
+# DuckDB statement of the refresh plan: counts of joined rows, before and after.
+SUMMARY_REFRESH_PLAN_SQL = """
+WITH matched AS (
+  SELECT c.id, c.created_at, d.id AS detail_id, d.created_at AS detail_created_at
+  FROM cases c
+  LEFT JOIN case_details d ON c.id = d.voc_master_id
+  LEFT JOIN taxonomy_map m ON c.request_type = m.request_type_id AND c.topic = m.topic_id
+                          AND c.issue = m.issue_id AND c.sub_issue = m.sub_issue_id
+  LEFT JOIN status_map s ON s.status_en = c.status),
+stored AS (
+  SELECT c.id, count(*) AS n
+  FROM cases c
+  LEFT JOIN (SELECT * FROM case_details WHERE created_at <= TIMESTAMP '2026-06-01') d ON c.id = d.voc_master_id
+  LEFT JOIN taxonomy_map m ON c.request_type = m.request_type_id AND c.topic = m.topic_id
+                          AND c.issue = m.issue_id AND c.sub_issue = m.sub_issue_id
+  LEFT JOIN status_map s ON s.status_en = c.status
+  WHERE c.created_at <= TIMESTAMP '2026-06-01' GROUP BY c.id),
+written AS (SELECT id, count(*) AS n FROM matched GROUP BY id),
+flagged AS (
+  SELECT id, voc_no, updated_at > TIMESTAMP '2026-06-01' AS edited,
+         id IN (SELECT voc_master_id FROM tracking_notes WHERE created_at > TIMESTAMP '2026-06-01') AS noted,
+         id IN (SELECT voc_master_id FROM case_details WHERE updated_at > TIMESTAMP '2026-06-01') AS detail_changed
+  FROM cases WHERE voc_no LIKE 'C%')
+SELECT f.*, coalesce(stored.n, 0) AS stored_rows, written.n AS new_rows
+FROM flagged f JOIN written USING (id) LEFT JOIN stored USING (id) WHERE edited OR noted OR detail_changed
+"""

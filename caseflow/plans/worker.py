@@ -11,6 +11,7 @@ join on the unique message id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from caseflow.functions.render import soap_envelope
 from caseflow.operators.relational import keyed_update
 from caseflow.plans.dispatch import STATE_COLUMNS, SYNC_COLUMNS, current_cases
 from caseflow.plans.queue import decoded_messages, triage_label
-from caseflow.plans.summary import case_payload_rows
+from caseflow.plans.summary import selected_payloads
 from caseflow.sources import transport as tx
 from caseflow.sources.store import TableStore
 from caseflow.sources.tables import CaseTables
@@ -32,20 +33,21 @@ RELEASED = "RELEASED"
 RESULT_COLUMNS = ("msg_id", "case_id", "triage", "outcome", "settled_at")
 
 
-def triage_items(items: DataFrame, state: DataFrame) -> DataFrame:
+def triage_items(items: DataFrame, state: DataFrame,
+                 order: Sequence[str] = ("enqueued_at", "msg_id")) -> DataFrame:
     """Label each distinct message against ``state`` (id, last_run_status, ...).
 
-    ``items`` has one row per message with ``msg_id``, ``enqueued_at`` and ``payload``.
-    Adds ``case_id`` and ``triage``.
+    ``items`` has one row per message with ``msg_id``, ``enqueued_at`` and ``payload``, and is
+    taken in ``order``. Adds ``case_id`` and ``triage``.
     """
-    decoded = items.select("msg_id", "enqueued_at", "_d.case_id",
+    decoded = items.select(*dict.fromkeys(["msg_id", "enqueued_at", *order]), "_d.case_id",
                            payload_problem(F.col("_d")).alias("_problem"))
     cases = state.select(F.col("id").alias("case_id"), "last_run_status",
                          F.lit(True).alias("_found"))
     joined = decoded.join(cases, on="case_id", how="left")
     valid = F.col("_problem").isNull() & F.col("_found").isNotNull()
     firsts = (joined.where(valid).groupBy("case_id")
-              .agg(F.min(F.struct("enqueued_at", "msg_id"))["msg_id"].alias("msg_id"))
+              .agg(F.min_by("msg_id", F.struct(*order)).alias("msg_id"))
               .select("msg_id", F.lit(True).alias("_first")))
     labelled = joined.join(firsts, on="msg_id", how="left")
     status_seen = F.when(F.col("_first"), F.col("last_run_status"))
@@ -82,7 +84,8 @@ def settle_ready(answers: DataFrame, now: datetime) -> DataFrame:
 
 def worker_pass(items: DataFrame, state: DataFrame, tables: CaseTables, store: TableStore,
                 now: datetime, receiver=None, answers: DataFrame | None = None,
-                tag: str = "run", resume: bool = False) -> tuple[DataFrame, DataFrame]:
+                tag: str = "run", resume: bool = False,
+                order: Sequence[str] = ("enqueued_at", "msg_id")) -> tuple[DataFrame, DataFrame]:
     """Run the worker over ``items`` against ``state``.
 
     Returns (results, transitions): one result row per message, and the new sync state
@@ -93,11 +96,9 @@ def worker_pass(items: DataFrame, state: DataFrame, tables: CaseTables, store: T
     """
     if resume and store.exists(f"answers_{tag}"):
         return worker_outcomes(store.read(f"triage_{tag}"), store.read(f"answers_{tag}"), now)
-    labelled = store.write(f"triage_{tag}", triage_items(items, state))
+    labelled = store.write(f"triage_{tag}", triage_items(items, state, order))
     ready = labelled.where(F.col("triage") == "ready").select("msg_id", "case_id")
-    cases = tables.cases.join(ready.select(F.col("case_id").alias("id")), on="id",
-                              how="left_semi")
-    payloads = case_payload_rows(cases, tables).withColumnRenamed("id", "case_id")
+    payloads = selected_payloads(ready.select(F.col("case_id").alias("id")), tables).withColumnRenamed("id", "case_id")
     requests = ready.join(payloads, on="case_id").select(
         "msg_id", "case_id", soap_envelope(escape=True).alias("envelope"),
         F.col("msg_id").cast("string").alias("idempotency_key"))

@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -107,22 +108,23 @@ def deliver(payloads: DataFrame, receiver, key_columns: list[str], partitions: i
     """Send every row's ``envelope`` and return ``key_columns`` plus the answer fields.
 
     Rows need ``envelope`` and ``idempotency_key`` columns (and the recorded columns
-    for a ``RecordedReceiver``). With ``min_interval_s`` each task waits that long
-    between sends, so the rate is at most ``partitions / min_interval_s`` per second.
+    for a ``RecordedReceiver``). ``min_interval_s`` is the least time for each send, whatever
+    its answer. All tasks share it: each of ``partitions`` tasks (then 1 by default) sends only
+    every ``partitions * min_interval_s`` seconds and begins in its own turn, so more tasks
+    tolerate slower answers but never send faster.
     """
     schema = T.StructType([payloads.schema[c] for c in key_columns] + ANSWER_FIELDS)
+    if min_interval_s:
+        partitions = partitions or 1
     rows = payloads.repartition(partitions) if partitions else payloads
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = 0.0
+        following = time.monotonic() + TaskContext.get().partitionId() * min_interval_s
         for batch in batches:
             out = []
             for start in range(len(batch)):
-                if min_interval_s:
-                    wait = last + min_interval_s - time.monotonic()
-                    if wait > 0:
-                        time.sleep(wait)
-                    last = time.monotonic()
+                time.sleep(max(following - time.monotonic(), 0))
+                following = time.monotonic() + partitions * min_interval_s
                 one = batch.iloc[start:start + 1]
                 answer = receiver.answer(one.reset_index(drop=True))
                 keys = one[key_columns].reset_index(drop=True)

@@ -12,7 +12,7 @@ import pytest
 
 from caseflow import entrypoints as jobs
 from caseflow.operators import delivery, jobs as job_api, quality
-from caseflow.plans import dispatch, monitoring, queue, summary
+from caseflow.plans import dispatch, history, monitoring, queue, service, summary
 from conftest import data_dir
 
 TABLES = ("cases", "case_details", "taxonomy_map", "status_map", "tracking_notes", "work_items",
@@ -67,6 +67,10 @@ ORACLES = {
     "sync_cycle": dispatch.SYNC_CYCLE_SQL,
     "sync_state_replay": dispatch.SYNC_STATE_REPLAY_SQL,
     "receiver_error_trend": delivery.RECEIVER_ERROR_TREND_SQL,
+    "case_status_history": history.CASE_STATUS_HISTORY_SQL,
+    "partner_resync": service.PARTNER_RESYNC_SQL,
+    "sync_service_round": service.SYNC_SERVICE_ROUND_SQL,
+    "summary_refresh_plan": summary.SUMMARY_REFRESH_PLAN_SQL,
 }
 
 
