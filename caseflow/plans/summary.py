@@ -14,6 +14,7 @@ from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.functions.predicates import ntz, prefix_match
 from caseflow.functions.render import ENVELOPE_FIELDS, soap_envelope, taxonomy_path, unsafe_xml
@@ -22,7 +23,7 @@ from caseflow.operators.case_joins import (
     taxonomy_join)
 from caseflow.operators.relational import latest_per_key
 from caseflow.plans.queue import decoded_messages
-from caseflow.sources.store import TableStore
+from caseflow.sources.store import KeyedTable, TableStore
 from caseflow.sources.tables import CaseTables
 
 SUMMARY_COLUMNS = ("voc_no", "cc_code", "desc", "status", "cc_maping", "detail", "created_at")
@@ -77,23 +78,27 @@ def changed_case_summary(tables: CaseTables, since: datetime, prefix: str = "C")
     return _summary_rows(cases, tables)
 
 
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField(name, T.TimestampNTZType() if name == "created_at" else T.StringType()) for name in PAYLOAD_COLUMNS])
+
+
+def summary_by_case(store: TableStore, name: str = "case_summary") -> KeyedTable:
+    """The stored summary in the form that refreshes keep up to date."""
+    return KeyedTable(store, f"{name}_by_case", "id", SUMMARY_SCHEMA)
+
+
 def refresh_case_summary(tables: CaseTables, store: TableStore, since: datetime,
                          prefix: str = "C", name: str = "case_summary") -> DataFrame:
-    """Incremental refresh: replace the stored summary rows of the changed cases.
+    """Incremental refresh: replace the stored summary rows of the cases changed after ``since``.
 
-    The stored summary is kept by case id. Rows of changed cases are dropped from the
-    current version and replaced by freshly computed ones; the result becomes the current
-    version, which the next refresh starts from, and the changed rows are returned. The changed
-    ids are joined by the plan that Spark picks for their size, so the stored rows are
-    filtered in place instead of being shuffled.
+    Only the buckets with changed cases are rewritten. The first refresh puts the stored summary
+    into buckets, or builds it if there is none. The changed rows are returned.
     """
-    if not store.exists(name):
-        write_case_summary(tables, store, prefix, name)
+    summary = summary_by_case(store, name)
+    if not summary.exists():
+        summary.write(store.read(name) if store.exists(name) else case_summary(tables, prefix, keep_id=True))
     delta = store.write(f"{name}_delta", changed_case_summary(tables, since, prefix))
-    current = store.read(name, like=delta)
-    changed_ids = (delta.select("id").distinct())
-    kept = current.join(changed_ids, on="id", how="left_anti")
-    store.write(name, kept.unionByName(delta))
+    summary.replace(delta.select("id").distinct(), delta)
     return delta.select(*SUMMARY_COLUMNS)
 
 

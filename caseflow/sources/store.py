@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
@@ -32,12 +33,16 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str, marker: str = "") -> list[int]:
-        """Numbers of the versions whose folder holds ``marker``; without it, of all versions."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/version-*{marker}")
+    def numbered(self, name: str, folder: str, marker: str = "") -> list[int]:
+        """Numbers that end the names of subfolders ``folder`` of a table, if they hold ``marker``."""
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{folder}*{marker}")
         files = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         found = [str(status.getPath()) for status in files.globStatus(hadoop_path) or ()]
-        return sorted(int(re.findall(r"/version-(\d+)", path)[-1]) for path in found)
+        return sorted(int(re.findall(rf"/{folder}(\d+)", path)[-1]) for path in found)
+
+    def _versions(self, name: str, marker: str = "") -> list[int]:
+        """Numbers of the versions whose folder holds ``marker``; without it, of all versions."""
+        return self.numbered(name, "version-", marker)
 
     def current_path(self, name: str) -> str:
         """Where the latest complete version of a table lies, or the table if it has none."""
@@ -93,3 +98,59 @@ class TableStore:
 
     def read_partition(self, name: str, like: DataFrame, column: str, value) -> DataFrame:
         return self.read(name, like=like).where(F.col(column) == F.lit(value))
+
+
+class KeyedTable:
+    """A stored table in buckets by a hash of its key: a change rewrites only the buckets it touches.
+
+    Each change writes its buckets to a folder of its own, then a small list that says where each
+    bucket lies now. Readers see the state before or after a change, never between. One job at a
+    time may change a table.
+    """
+
+    def __init__(self, store: TableStore, name: str, key: str, schema: T.StructType, buckets: int = 64):
+        self.store, self.name, self.key, self.schema = store, name, key, schema
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+    def exists(self) -> bool:
+        return self.store.exists(f"{self.name}/places")
+
+    def _places(self) -> dict[int, int]:
+        """The change that last wrote each bucket; empty buckets are left out."""
+        places = self.store.read_or_empty(f"{self.name}/places", "bucket int, change int")
+        return {row.bucket: row.change for row in places.collect()}
+
+    def _scan(self, places: dict[int, int]) -> DataFrame:
+        paths = [f"{self.store.path(self.name)}/change-{change}/bucket={bucket}" for bucket, change in places.items()]
+        spark = self.store.spark
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def read(self) -> DataFrame:
+        return self._scan(self._places())
+
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of all buckets that ``keys`` touch, so those of these keys among others."""
+        touched = {row.bucket for row in keys.select(self.bucket).distinct().collect()}
+        return self._scan({b: change for b, change in self._places().items() if b in touched})
+
+    def _write(self, rows: DataFrame, places: dict[int, int]) -> None:
+        change = max(self.store.numbered(self.name, "change-"), default=0) + 1
+        rows = rows.select(*self.schema.names)
+        (rows.withColumn("bucket", self.bucket).repartition("bucket").write.partitionBy("bucket")
+         .parquet(f"{self.store.path(self.name)}/change-{change}"))
+        written = self.store.numbered(f"{self.name}/change-{change}", "bucket=")
+        now = places | dict.fromkeys(written, change)
+        self.store.write(f"{self.name}/places", self.store.spark.createDataFrame(list(now.items()), "bucket int, change int").coalesce(1))
+
+    def write(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, {})
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows with one of ``keys`` (a column named as the key)."""
+        places = self._places()
+        touched = {row.bucket for row in keys.select(self.bucket).distinct().collect()}
+        if touched:
+            kept = self._scan({b: change for b, change in places.items() if b in touched}).join(keys, on=self.key, how="left_anti")
+            self._write(kept.select(*self.schema.names).unionByName(rows.select(*self.schema.names)),
+                        {b: change for b, change in places.items() if b not in touched})

@@ -2,9 +2,9 @@
 worker.
 
 Every job reads its input with a declared schema, keeps a checkpoint, and writes each
-micro-batch with ``foreachBatch`` into batch-partitioned tables, replacing the batch's
-partition when a batch is replayed after a failure. Per-key state (latest note, latest
-attempt, messages already seen) lives in Spark's state store, partitioned by key, so a
+micro-batch with ``foreachBatch``: logs into batch partitions, which a replayed batch replaces, and
+current state into keyed tables, where it rewrites only the buckets it touches. Newest notes and
+the messages already seen live in Spark's state store, partitioned by key, so a
 restart resumes after the last committed batch and nothing is written twice. There is
 no event-time watermark: late rows are kept, as the sync never drops work by age.
 """
@@ -20,11 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.functions.messages import payload_problem, with_decoded
 from caseflow.operators.delivery import outcome_label
-from caseflow.operators.relational import keyed_update, latest_per_key
+from caseflow.operators.relational import keyed_update
 from caseflow.plans.dispatch import STATE_COLUMNS, SYNC_COLUMNS
 from caseflow.plans.worker import worker_pass
-from caseflow.sources.store import TableStore
-from caseflow.sources.tables import CaseTables
+from caseflow.sources.store import KeyedTable, TableStore
+from caseflow.sources.tables import SCHEMAS, CaseTables
 
 
 def stream_source(spark: SparkSession, folder: str, schema: T.StructType,
@@ -96,13 +96,13 @@ def decoded_work_items(store: TableStore) -> DataFrame:
 
 # --- latest note per case -----------------------------------------------------------------
 
-NOTE_LOG_SCHEMA = T.StructType([
-    T.StructField("voc_master_id", T.StringType()),
-    T.StructField("latest", T.StructType([
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("note_id", T.StringType()),
-        T.StructField("detail", T.StringType())])),
-    T.StructField("batch_id", T.LongType())])
+LATEST_NOTE_SCHEMA = T.StructType([
+    T.StructField("voc_master_id", T.StringType()), T.StructField("note_id", T.StringType()),
+    T.StructField("detail", T.StringType()), T.StructField("created_at", T.TimestampNTZType())])
+
+
+def _latest_notes(store: TableStore) -> KeyedTable:
+    return KeyedTable(store, "latest_notes", "voc_master_id", LATEST_NOTE_SCHEMA)
 
 
 def maintain_latest_notes(notes: DataFrame, store: TableStore, checkpoint: str,
@@ -110,8 +110,8 @@ def maintain_latest_notes(notes: DataFrame, store: TableStore, checkpoint: str,
     """Keep the newest note per case as notes stream in (greatest time, then note id).
 
     A streaming max over (created_at, note id, detail) per case keeps one state row per
-    case; each batch writes the cases whose newest note changed. An older note arriving
-    late loses to the kept one, so arrival order does not matter.
+    case; each batch writes the cases whose newest note changed into the latest-note table. An
+    older note arriving late loses to the kept one, so arrival order does not matter.
     """
     latest = (notes.select("voc_master_id",
                            F.struct("created_at", F.col("id").alias("note_id"), "detail")
@@ -119,112 +119,109 @@ def maintain_latest_notes(notes: DataFrame, store: TableStore, checkpoint: str,
               .groupBy("voc_master_id").agg(F.max("_n").alias("latest")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.replace_partitions(
-            "latest_note_updates", batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            ["batch_id"])
+        changed = batch.select("voc_master_id", "latest.*").persist()
+        _latest_notes(store).replace(changed.select("voc_master_id"), changed)
+        changed.unpersist()
 
     return _run(latest, write, checkpoint, output_mode="update", **trigger)
 
 
 def latest_note_table(store: TableStore) -> DataFrame:
-    """The current newest note per case from the batch updates written so far."""
-    updates = store.read_or_empty("latest_note_updates", NOTE_LOG_SCHEMA)
-    current = updates.groupBy("voc_master_id").agg(F.max("latest").alias("latest"))
-    return current.select("voc_master_id", "latest.note_id", "latest.detail",
-                          "latest.created_at")
+    """The newest note per case of all notes so far."""
+    return _latest_notes(store).read()
 
 
 # --- settling delivery results --------------------------------------------------------------
 
-ATTEMPT_LOG_SCHEMA = T.StructType([
-    T.StructField("voc_master_id", T.StringType()),
-    T.StructField("latest", T.StructType([
-        T.StructField("started_at", T.TimestampNTZType()),
-        T.StructField("attempt_id", T.LongType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("finished_at", T.TimestampNTZType())])),
-    T.StructField("batch_id", T.LongType())])
+SETTLED_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("last_run_status", T.StringType()),
+    T.StructField("last_run_date", T.TimestampNTZType()), T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("attempt_id", T.LongType())])
+
+REJECTED_SCHEMA = T.StructType([*SCHEMAS["send_results"].fields, T.StructField("batch_id", T.LongType())])
+
+
+def _settled(store: TableStore) -> KeyedTable:
+    return KeyedTable(store, "settled_state", "id", SETTLED_SCHEMA)
 
 
 def settle_results(results: DataFrame, cases: DataFrame, store: TableStore, checkpoint: str,
                    **trigger) -> StreamingQuery:
     """Apply delivery attempts to case sync state as they arrive.
 
-    State keeps the latest attempt per case (by start time, then attempt id), so an
-    attempt arriving late with an earlier start changes nothing. Each batch writes the
-    changed cases; attempts for unknown case ids go to ``rejected_attempts``.
+    The settled state keeps the attempt that decided each case: the latest by start time, then
+    attempt id. An attempt arriving late with an earlier start changes nothing, and neither does a
+    batch that runs again. Every attempt without a known case goes to ``rejected_attempts``.
     """
-    latest = (results.where(F.col("voc_master_id").isNotNull())
-              .select("voc_master_id",
-                      F.struct("started_at", "attempt_id", "http_status", "finished_at")
-                      .alias("_a"))
-              .groupBy("voc_master_id").agg(F.max("_a").alias("latest")))
-    known = cases.select(F.col("id").alias("voc_master_id"))
+    known = cases.select("id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        store.replace_partitions("attempt_updates", batch, ["batch_id"])
-        rejects = batch.join(known, on="voc_master_id", how="left_anti")
-        store.replace_partitions("rejected_attempts", rejects, ["batch_id"])
+        batch = batch.persist()
+        attempts = batch.withColumn("id", F.col("voc_master_id")).where(F.col("id").isNotNull())
+        settled = F.struct("started_at", "attempt_id", outcome_label().alias("last_run_status"),
+                           F.coalesce("finished_at", "started_at").alias("last_run_date"))
+        latest = attempts.groupBy("id").agg(F.max(settled).alias("latest")).join(known, on="id", how="left_semi").persist()
+        before = _settled(store).rows_near(latest).join(latest, on="id", how="left_semi").select(
+            "id", F.struct("started_at", "attempt_id", "last_run_status", "last_run_date").alias("latest"))
+        newest = latest.unionByName(before).groupBy("id").agg(F.max("latest").alias("latest")).select("id", "latest.*")
+        _settled(store).replace(latest.select("id"), newest)
+        rejects = batch.join(known.withColumnRenamed("id", "voc_master_id"), on="voc_master_id", how="left_anti")
+        store.replace_batch("rejected_attempts", rejects.select(*SCHEMAS["send_results"].names), batch_id)
+        latest.unpersist()
         batch.unpersist()
 
-    return _run(latest, write, checkpoint, output_mode="update", **trigger)
+    return _run(results, write, checkpoint, **trigger)
 
 
 def settled_state(cases: DataFrame, store: TableStore) -> DataFrame:
     """Case sync state with the latest streamed attempt of each case applied."""
-    updates = store.read_or_empty("attempt_updates", ATTEMPT_LOG_SCHEMA)
-    latest = updates.groupBy("voc_master_id").agg(F.max("latest").alias("a"))
-    changes = latest.select(
-        F.col("voc_master_id").alias("id"), outcome_label("a.http_status").alias("last_run_status"),
-        F.coalesce("a.finished_at", "a.started_at").alias("last_run_date"))
-    updated, _ = keyed_update(cases.select(*STATE_COLUMNS), changes, "id", SYNC_COLUMNS)
-    return updated
+    changes = _settled(store).read().select(*STATE_COLUMNS)
+    return keyed_update(cases.select(*STATE_COLUMNS), changes, "id", SYNC_COLUMNS)[0]
 
 
 # --- the worker ---------------------------------------------------------------------------------
 
-TRANSITION_SCHEMA = T.StructType([
+STATE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("last_run_status", T.StringType()),
-    T.StructField("last_run_date", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
+    T.StructField("last_run_date", T.TimestampNTZType())])
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("case_id", T.StringType()),
     T.StructField("triage", T.StringType()), T.StructField("outcome", T.StringType()),
-    T.StructField("settled_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
+    T.StructField("settled_at", T.TimestampNTZType()), T.StructField("stream", T.StringType()),
+    T.StructField("batch_id", T.LongType())])
 
 
-def current_sync_state(cases: DataFrame, store: TableStore,
-                       ids: DataFrame | None = None, before: int | None = None) -> DataFrame:
-    """Stored case state with every batch's transitions applied (latest batch wins).
+def _worker_state(store: TableStore) -> KeyedTable:
+    return KeyedTable(store, "worker_state", "id", STATE_SCHEMA)
 
-    With ``ids`` (a column ``id``) only those cases are rebuilt: a micro-batch needs the
-    state of the cases it names, not of the whole table. With ``before`` only earlier batches
-    count, so that a batch that runs again after a crash does not see its own transitions.
+
+def current_sync_state(cases: DataFrame, store: TableStore, ids: DataFrame | None = None) -> DataFrame:
+    """Case state with everything that workers on this store have settled.
+
+    With ``ids`` (a column ``id``) only those cases are read, and of the settled ones only the
+    buckets that these ids touch. So a micro-batch costs the same however many came before it.
     """
-    log = store.read_or_empty("sync_log", TRANSITION_SCHEMA)
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
+    settled = _worker_state(store).read() if ids is None else _worker_state(store).rows_near(ids)
     if ids is not None:
         cases = cases.join(ids, on="id", how="left_semi")
-        log = log.join(ids, on="id", how="left_semi")
-    latest = latest_per_key(log, ["id"], [F.col("batch_id").desc()]).drop("batch_id")
-    updated, _ = keyed_update(cases.select(*STATE_COLUMNS), latest, "id", SYNC_COLUMNS)
-    return updated
+    return keyed_update(cases.select(*STATE_COLUMNS), settled, "id", SYNC_COLUMNS)[0]
 
 
 def run_worker(items: DataFrame, tables: CaseTables, store: TableStore, checkpoint: str,
                now: datetime, receiver=None, **trigger) -> StreamingQuery:
     """Consume work items continuously: triage, send and settle each micro-batch.
 
-    Each batch sees the case state left by the batches before it (stored case state
-    plus the transition log). A message id seen in an earlier batch is dropped by the
-    stream's de-duplication state, so no item is triaged or sent twice; replaying a
-    failed batch rewrites that batch's partitions instead of adding to them.
+    Each batch sees the case state left by the batches before it. A message id seen in an earlier
+    batch is dropped by the stream's de-duplication state, so no item is triaged or sent twice. All
+    that a batch stores carries the id of its stream, which its checkpoint keeps: a batch that runs
+    again after a stop replaces its own rows and uses its own stored answers, and another stream
+    can work on the same store after this one.
     """
     unique = items.dropDuplicates(["msg_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Decoded once and cached: later filters read the cached columns instead of
         # parsing the payload again.
         decoded = with_decoded(batch).persist()
@@ -234,14 +231,11 @@ def run_worker(items: DataFrame, tables: CaseTables, store: TableStore, checkpoi
             decoded.count()
             named = (decoded.select(F.col("_d.case_id").alias("id"))
                      .where(F.col("id").isNotNull()).distinct())
-            state = current_sync_state(tables.cases, store, named, before=batch_id)
-            results, transitions = worker_pass(decoded, state, tables, store, now, receiver,
-                                               tag=f"batch_{batch_id}", resume=True)
-            tag = F.lit(batch_id).cast("bigint")
-            store.replace_partitions("worker_results", results.withColumn("batch_id", tag),
-                                     ["batch_id"])
-            store.replace_partitions("sync_log", transitions.withColumn("batch_id", tag),
-                                     ["batch_id"])
+            results, transitions = worker_pass(decoded, current_sync_state(tables.cases, store, named), tables, store, now,
+                                               receiver, tag=f"{stream}_{batch_id}", resume=True)
+            store.replace_partitions("worker_results", results.withColumns(
+                {"stream": F.lit(stream), "batch_id": F.lit(batch_id).cast("bigint")}), ["stream", "batch_id"])
+            _worker_state(store).replace(transitions.select("id"), transitions)
         finally:
             decoded.unpersist()
 
@@ -249,5 +243,4 @@ def run_worker(items: DataFrame, tables: CaseTables, store: TableStore, checkpoi
 
 
 def worker_results(store: TableStore) -> DataFrame:
-    return store.read_or_empty("worker_results", RESULT_SCHEMA).drop("batch_id")
-
+    return store.read_or_empty("worker_results", RESULT_SCHEMA).drop("stream", "batch_id")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from caseflow.plans import dispatch, summary, worker
-from caseflow.sources.store import TableStore
+from caseflow.sources.store import KeyedTable, TableStore
 from caseflow.sources.tables import SCHEMAS, CaseTables, SchemaMismatch, table_scan
 from caseflow.streaming import jobs as streams
 from conftest import data_dir
@@ -64,7 +66,22 @@ def test_refreshed_summary_equals_a_full_rebuild(spark, tables, scratch):
         code, F.when(F.col("old"), "outdated").otherwise(F.col(code))).select(*full.columns))
     for _ in range(2):
         summary.refresh_case_summary(tables, TableStore(spark, scratch), since)
-        assert collected(TableStore(spark, scratch).read("case_summary")) == collected(full)
+        assert collected(summary.summary_by_case(TableStore(spark, scratch)).read()) == collected(full)
+
+
+def test_a_keyed_change_rewrites_only_its_buckets(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.range(100).select(F.col("id").cast("string").alias("id"), F.lit(0).alias("n"))
+    table = KeyedTable(store, "numbers", "id", rows.schema)
+    table.write(rows)
+    keys = rows.where("id in ('5', '7')").select("id")
+    table.replace(keys, keys.where("id = '5'").withColumn("n", F.lit(1)))
+    again = KeyedTable(TableStore(spark, scratch), "numbers", "id", rows.schema)
+    assert collected(again.read()) == sorted([(str(i), int(i == 5)) for i in range(100) if i != 7], key=str)
+    assert 1 <= len(store.numbered("numbers/change-2", "bucket=")) <= 2
+    table.replace(keys.where("false"), rows.where("false"))
+    table.write(rows.where("false"))
+    assert again.read().isEmpty()
 
 
 def test_every_file_must_have_the_declared_types(spark, tables, scratch):
@@ -76,13 +93,33 @@ def test_every_file_must_have_the_declared_types(spark, tables, scratch):
         table_scan(spark, path, SCHEMAS["cases"])
 
 
+def run_worker(spark, tables, scratch, checkpoint, folder, name="work_items.parquet"):
+    source = streams.stream_source(spark, folder, SCHEMAS["work_items"], file_glob=name)
+    store = TableStore(spark, f"{scratch}/out")
+    streams.run_worker(source, tables, store, f"{scratch}/{checkpoint}", NOW).awaitTermination()
+    return collected(streams.worker_results(store))
+
+
 def test_worker_stream_started_again_gives_the_same_rows(spark, tables, scratch):
-    """The checkpoint is new, as if the process had stopped before the first commit."""
-    results = []
-    for attempt in range(2):
-        source = streams.stream_source(spark, tables.folder, SCHEMAS["work_items"], file_glob="work_items.parquet")
-        store = TableStore(spark, f"{scratch}/out")
-        streams.run_worker(source, tables, store, f"{scratch}/checkpoint-{attempt}", NOW).awaitTermination()
-        results.append(collected(streams.worker_results(store)))
-    assert results[0] == results[1]
-    assert any(row[2] == "ready" for row in results[0])
+    first = run_worker(spark, tables, scratch, "checkpoint", tables.folder)
+    # What the checkpoint holds when the process stops before the first commit.
+    for part in ("metadata", "offsets", "sources"):
+        source = f"{scratch}/checkpoint/{part}"
+        (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, f"{scratch}/stopped-{part}")
+    os.makedirs(f"{scratch}/again")
+    for part in ("metadata", "offsets", "sources"):
+        os.rename(f"{scratch}/stopped-{part}", f"{scratch}/again/{part}")
+    answers = len(os.listdir(f"{scratch}/out"))
+    assert run_worker(spark, tables, scratch, "again", tables.folder) == first
+    assert len(os.listdir(f"{scratch}/out")) == answers
+    assert any(row[2] == "ready" for row in first)
+
+
+def test_a_second_stream_on_the_store_loses_nothing(spark, tables, scratch):
+    items = tables.work_items.dropDuplicates(["msg_id"])
+    for name, half in (("one", "msg_id % 2 = 0"), ("two", "msg_id % 2 = 1")):
+        items.where(half).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+        rows = run_worker(spark, tables, scratch, f"checkpoint-{name}", scratch, f"{name}.parquet")
+    assert sorted(row[0] for row in rows) == sorted(r.msg_id for r in items.collect())
+    ready = [row[1] for row in rows if row[2] == "ready"]
+    assert len(ready) == len(set(ready)) > 0

@@ -139,9 +139,10 @@ def test_settle_stream_equals_batch_settle(spark, scratch):
     expected = dispatch.settle_outcomes(tables, TableStore(spark, os.path.join(scratch, "batch")))
     assert sorted(map(tuple, got.collect()), key=repr) == \
         sorted(map(tuple, expected.select(*got.columns).collect()), key=repr)
-    rejects = store.read_or_empty("rejected_attempts", streams.ATTEMPT_LOG_SCHEMA)
+    rejects = store.read_or_empty("rejected_attempts", streams.REJECTED_SCHEMA)
     known = {r.id for r in tables.cases.select("id").collect()}
-    assert all(r.voc_master_id not in known for r in rejects.collect())
+    unknown = [r.attempt_id for r in tables.send_results.collect() if r.voc_master_id not in known]
+    assert sorted(r.attempt_id for r in rejects.collect()) == sorted(unknown) != []
 
 
 def test_ingest_keeps_each_message_once(spark, scratch):
