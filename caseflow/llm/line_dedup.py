@@ -69,14 +69,18 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
               .select(F.struct("doc_id", "at").alias("id"), "n", F.xxhash64("codes").alias("digest"),
                       F.slice("codes", 1, kept).alias("rare")))
     tokens = stored(tokens)
-    first = tokens.groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("held"))
-    copies = stored(tokens.select("id", "digest", "n").join(first.where("held > 1"), ["digest", "n"])
-                    .where("id <> first").select("id"))
-    single = tokens.join(copies, "id", "left_anti").select("id", "n", F.posexplode("rare").alias("place", "token"))
-
-    leaders = (single.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-               .where("leader < last").select("token", "leader"))
-    members = stored(single.join(leaders, "token"))
+    sets_of_lines = tokens.groupBy("digest", "n")
+    first = sets_of_lines.agg(F.min("id").alias("first"), F.count("*").alias("held")).where("held > 1")
+    copies = stored(tokens.select("id", "digest", "n").join(first, ["digest", "n"]).where("id <> first").select("id"))
+
+    # The rows of a token are brought together once, to find its first line and to join it to the others.
+    # Both need all columns, so that Spark can use one exchange for them.
+    single = (sets_of_lines.agg(F.min("id").alias("id"), F.first("rare").alias("rare"))
+              .select("id.doc_id", "id.at", "n", F.posexplode("rare").alias("place", "token")).repartition("token"))
+    line = F.struct("doc_id", "at", "n", "place")
+    leaders = (single.groupBy("token").agg(F.min(line).alias("leader"), F.max(line).alias("last"))
+               .where("leader < last").select("token", F.struct("leader.doc_id", "leader.at").alias("leader")))
+    members = stored(single.join(leaders, "token").select("token", F.struct("doc_id", "at").alias("id"), "n", "place", "leader"))
     wanted = members.select("id.*").distinct()
     sets = stored(lines.join(wanted, ["doc_id", "at"]).select(
         F.struct("doc_id", "at").alias("id"), F.array_distinct(shingle_codes("line", width)).alias("codes")))
