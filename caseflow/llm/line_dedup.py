@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.scratch import stored
+from caseflow.llm.scratch import ScratchTable, stored
 
 COUNTERS = 1 << 16
 
@@ -68,7 +68,8 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
               .withColumn("n", F.size("codes"))
               .select(F.struct("doc_id", "at").alias("id"), "n", F.xxhash64("codes").alias("digest"),
                       F.slice("codes", 1, kept).alias("rare")))
-    tokens = stored(tokens)
+    table = ScratchTable(tokens)
+    tokens = table.rows
     sets_of_lines = tokens.groupBy("digest", "n")
     first = sets_of_lines.agg(F.min("id").alias("first"), F.count("*").alias("held")).where("held > 1")
     copies = stored(tokens.select("id", "digest", "n").join(first, ["digest", "n"]).where("id <> first").select("id"))
@@ -81,6 +82,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     leaders = (single.groupBy("token").agg(F.min(line).alias("leader"), F.max(line).alias("last"))
                .where("leader < last").select("token", F.struct("leader.doc_id", "leader.at").alias("leader")))
     members = stored(single.join(leaders, "token").select("token", F.struct("doc_id", "at").alias("id"), "n", "place", "leader"))
+    table.drop()
     wanted = members.select("id.*").distinct()
     sets = stored(lines.join(wanted, ["doc_id", "at"]).select(
         F.struct("doc_id", "at").alias("id"), F.array_distinct(shingle_codes("line", width)).alias("codes")))

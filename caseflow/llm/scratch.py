@@ -9,11 +9,24 @@ from pyspark.sql import DataFrame
 from caseflow.session import checkpoint_root
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a Parquet table below ``spark.checkpoint.dir`` and scan it from there.
+class ScratchTable:
+    """``df`` written once as a Parquet table below ``spark.checkpoint.dir``; ``rows`` scans it from there.
 
     This cuts the lineage: lost executors cost a new read of the table, not a new computation.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __init__(self, df: DataFrame):
+        self._spark = df.sparkSession
+        self._path = f"{checkpoint_root(self._spark)}/llm-{uuid.uuid4().hex}"
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        """Free the disk space. Only for tables that nothing unwritten depends on any more."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """A scan of ``df`` as a scratch table that stays."""
+    return ScratchTable(df).rows
