@@ -111,11 +111,13 @@ def without_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -
     stay goes altogether. Null, empty and blank texts stay as they are, as do texts without doc_id.
     A column n_removed of ``docs`` is replaced.
     """
-    removed = repeated_lines(docs, width, percent).groupBy("doc_id").agg(F.collect_list("at").alias("removed_lines_"))
-    columns = [c for c in docs.columns if c != "n_removed"]
-    return (docs.select(*columns).join(removed, "doc_id", "left")
-            .withColumn("lines_", F.when(F.col("removed_lines_").isNotNull(), F.split("text", "\n")))
-            .withColumn("text", F.when(F.col("removed_lines_").isNull(), F.col("text")).otherwise(F.expr(
-                "array_join(transform(array_except(sequence(0, size(lines_) - 1), removed_lines_), i -> lines_[i]), '\\n')")))
-            .where("removed_lines_ is null or text rlike '[^ \\n]'")
-            .select(*columns, F.coalesce(F.when(F.col("removed_lines_").isNotNull(), F.size("removed_lines_")), F.lit(0)).alias("n_removed")))
+    removed = repeated_lines(docs, width, percent).groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
+    # The whole row is one column here, so that no name of ``docs`` can clash.
+    rows = docs.select(F.col("doc_id"), F.struct("*").alias("row")).join(removed, "doc_id", "left")
+    # A list of one list gives the lines a name, so that a text is split once.
+    shorter = F.transform(F.array(F.split(F.col("row")["text"], "\n")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed")), lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col("removed").isNull(), F.col("row")["text"]).otherwise(F.get(shorter, F.lit(0)))
+    kept = rows.withColumn("text", text).where("removed is null or text rlike '[^ \\n]'")
+    return kept.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"),
+                       F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("n_removed"))
