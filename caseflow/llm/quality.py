@@ -126,14 +126,16 @@ def with_quality(docs: DataFrame, model: QualityModel, name: str = "quality") ->
     as an empty one, and empty texts get the score of a text with no sign of either side.
     """
     kept = [field for field in docs.schema.fields if field.name != name]
-    docs = docs.select(*(F.col("`" + field.name.replace("`", "``") + "`") for field in kept))
+    # Python code can't be given columns with a dot in their name, so they go by number.
+    docs = docs.select(*(F.col("`" + field.name.replace("`", "``") + "`").alias(f"c{i}") for i, field in enumerate(kept)))
+    text_column = f"c{[field.name for field in kept].index('text')}"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         good, bad = model.compressors()
-        for part in slices(batches):
-            texts = [(text or "").encode() for text in part.column("text").to_pylist()]
+        for part in slices(batches, text_column):
+            texts = [(text or "").encode() for text in part.column(text_column).to_pylist()]
             sizes = np.array([(len(good.compress(text)), len(bad.compress(text))) for text in texts], np.int64)
             lengths = np.array([len(text) for text in texts], np.int64)
             scores = probability(measures(sizes, lengths), model.weights)

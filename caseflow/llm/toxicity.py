@@ -1,7 +1,7 @@
 """Toxic passages: runs of words that toxic documents use far more than others.
 
 Training counts in how many different labelled texts each word stands. A word's weight is its log-odds between toxic and
-other texts under a Dirichlet prior at the base rate, less two standard errors, so that chance
+other texts under a Dirichlet prior at the base rate, less three standard errors, so that chance
 finds in rare words weigh nothing. All other words cost a little. In each text a linear scan
 finds all maximal scoring segments (none can be made better by growing or shrinking it). Their
 scores become comparable between short and long texts by the extreme-value law: in ``n`` words of
