@@ -108,7 +108,7 @@ class KeyedTable:
     time may change a table.
     """
 
-    def __init__(self, store: TableStore, name: str, key: str, schema: T.StructType, buckets: int = 64):
+    def __init__(self, store: TableStore, name: str, key: str, schema: T.StructType, buckets: int = 32):
         self.store, self.name, self.key, self.schema = store, name, key, schema
         self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
 
