@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.predicates import (
@@ -39,13 +39,17 @@ def backlog_by_status(tables: CaseTables, prefix: str = "C") -> DataFrame:
         F.count_if(sync_due()).alias("due"))
 
 
+def due_reason() -> Column:
+    """Why change detection picks a case, first matching reason."""
+    return (F.when(F.col("last_run_date").isNull(), F.lit("never_sent"))
+            .when(F.col("last_run_status") == IN_PROGRESS, F.lit("in_flight"))
+            .when(F.col("last_run_status") == ERROR, F.lit("retry_error"))
+            .when(F.col("last_run_date") < F.col("updated_at"), F.lit("edited")))
+
+
 def due_reason_breakdown(tables: CaseTables, prefix: str = "C") -> DataFrame:
-    """Why each due prefix case was picked, first matching reason."""
-    reason = (F.when(F.col("last_run_date").isNull(), F.lit("never_sent"))
-              .when(F.col("last_run_status") == IN_PROGRESS, F.lit("in_flight"))
-              .when(F.col("last_run_status") == ERROR, F.lit("retry_error"))
-              .when(F.col("last_run_date") < F.col("updated_at"), F.lit("edited")))
-    return due_prefix_cases(tables, prefix).select("id", reason.alias("reason"))
+    """Why each due prefix case was picked."""
+    return due_prefix_cases(tables, prefix).select("id", due_reason().alias("reason"))
 
 
 def blocked_head_of_line(tables: CaseTables, prefix: str = "C", limit: int = 5) -> DataFrame:
@@ -79,8 +83,7 @@ def backlog_age(tables: CaseTables, now, prefix: str = "C", accuracy: int = 10_0
     percentile of the age in hours at ``now`` (observed values within 1/accuracy of the
     exact rank).
     """
-    reasons = due_reason_breakdown(tables, prefix)
-    due = due_prefix_cases(tables, prefix).select("id", "updated_at").join(reasons, on="id")
+    due = due_prefix_cases(tables, prefix).select("updated_at", due_reason().alias("reason"))
     age = seconds_between(F.col("updated_at"), ntz(now)) / 3600.0
     quantiles = F.percentile_approx(age, [0.5, 0.95], accuracy)
     return (due.groupBy("reason")
