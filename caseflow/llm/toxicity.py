@@ -48,17 +48,21 @@ class ToxicityModel:
         gains = scores[at].astype(float)
         lefts = np.cumsum(scores, dtype=float)[at] - gains
         found: list[tuple[int, int, float, float]] = []  # start, end, sum before it, sum with it
+        lower: list[int] = []  # for each segment the nearest earlier one with a lower sum before it
         for start, left, gain in zip(at.tolist(), lefts.tolist(), gains.tolist()):
             new = (start, start + 1, left, left + gain)
+            earlier = len(found) - 1
             while True:
-                earlier = len(found) - 1
                 while earlier >= 0 and found[earlier][2] >= new[2]:
-                    earlier -= 1
+                    earlier = lower[earlier]
                 if earlier < 0 or found[earlier][3] >= new[3]:
                     break
                 new = (found[earlier][0], new[1], found[earlier][2], new[3])
-                del found[earlier:]
+                following = lower[earlier]
+                del found[earlier:], lower[earlier:]
+                earlier = following
             found.append(new)
+            lower.append(earlier)
         order = np.argsort(buckets[at], kind="stable")
         same = buckets[at][order]
         times = np.empty(len(at))
@@ -166,8 +170,11 @@ FOUND = T.StructType([
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """``docs``, all columns kept, with a struct ``name``: score (0 to 1), evidence, and the first
-    word and end of each toxic passage. Null, empty and wordless texts have no passage and the
-    score of clean text."""
+    word and end of each toxic passage. A column that has this name already is replaced. Null,
+    empty and wordless texts have no passage and the score of clean text."""
+    docs = docs.drop(name)
+    # Plain names on the way: Spark can't hand columns with a dot in their name to Python.
+    plain = docs.toDF(*(c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,5 +188,6 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
             found = pa.StructArray.from_arrays(
                 [pa.array(model.probability(evidence)), pa.array(evidence),
                  list_column(flat[:, 0], lengths), list_column(flat[:, 1], lengths)], names=FOUND.names)
-            yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, name])
-    return docs.mapInArrow(scan, T.StructType([*docs.schema.fields, T.StructField(name, FOUND)]))
+            yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "found"])
+    return (plain.mapInArrow(scan, T.StructType([*plain.schema.fields, T.StructField("found", FOUND)]))
+            .toDF(*docs.columns, name))
