@@ -122,7 +122,7 @@ def packed_seeds(docs: DataFrame, n_ranges: int) -> DataFrame:
     return docs.mapInArrow(find, PACKED)
 
 
-def pair_matches(seeds: DataFrame) -> DataFrame:
+def pair_matches(seeds: DataFrame, n_ranges: int) -> DataFrame:
     """(doc_id, other, matches) from the seeds of whole ranges; a pair may have several rows."""
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "other", "matches"]
@@ -140,7 +140,7 @@ def pair_matches(seeds: DataFrame) -> DataFrame:
                 found = matched(seed, doc, at)
                 if len(found[0]):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in match_rows(doc, at, *found)], names)
-    return (seeds.repartition("code_range").sortWithinPartitions("code_range")
+    return (seeds.repartition(n_ranges, "code_range").sortWithinPartitions("code_range")
             .mapInArrow(match, "doc_id long, other long, matches array<long>"))
 
 
@@ -324,7 +324,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marks = word_marks(docs)
-    pairs = chained(pair_matches(packed_seeds(docs, max(LEAST_RANGES, size // RANGE_BYTES))))
+    n_ranges = max(LEAST_RANGES, size // RANGE_BYTES)
+    pairs = chained(pair_matches(packed_seeds(docs, n_ranges), n_ranges))
 
     def cut(pairs: DataFrame, key: str, place: str, name: str) -> DataFrame:
         """With the words of one side around its places, and the first of these words."""
