@@ -196,7 +196,11 @@ def chains(at: np.ndarray, other: np.ndarray, lengths: np.ndarray) -> list[tuple
 
 
 def chained(pairs: DataFrame) -> DataFrame:
-    """(doc_id, other, at, other_at): for each pair the first match of every run in its chains, best chains first."""
+    """(doc_id, other, at, other_at): for each pair the first and last match of every run in its chains.
+
+    The best chains come first, and in each the longest runs: repeated words can match at several places,
+    long runs at the right one.
+    """
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in sorted_groups(batches, ["doc_id", "other"]):
             doc, other, lists = table["doc_id"].to_numpy(), table["other"].to_numpy(), table["matches"].combine_chunks()
@@ -204,10 +208,12 @@ def chained(pairs: DataFrame) -> DataFrame:
             kept, places = [], []
             for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
                 at, other_at, lengths = runs(values[ends[start]:ends[end]])
-                rows = [i for score, c in chains(at, other_at, lengths) if score >= LEAST_CHAIN for i in c]
+                rows = [i for score, c in chains(at, other_at, lengths) if score >= LEAST_CHAIN
+                        for i in sorted(c, key=lengths.__getitem__, reverse=True)]
                 if rows:
                     kept.append(start)
-                    places.append((at[rows], other_at[rows]))
+                    last = lengths[rows] - 1
+                    places.append([np.stack([p[rows], p[rows] + last], axis=1).ravel() for p in (at, other_at)])
             if kept:
                 sizes = np.array([len(p[0]) for p in places])
                 yield pa.RecordBatch.from_arrays(
