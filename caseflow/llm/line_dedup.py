@@ -10,7 +10,7 @@ a rare shingle before any others, so that a passage found everywhere costs one c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.scratch import ScratchTable, stored
@@ -24,7 +24,7 @@ def word_codes(line: str) -> Column:
 
 
 def shingle_at(words: Column, place: Column, width: int) -> Column:
-    return F.xxhash64(*(F.get(words, place + k) for k in range(width)))
+    return F.xxhash64(*(F.get(words, place + k if k else place) for k in range(width)))
 
 
 def shingle_places(words: Column, width: int) -> Column:
@@ -46,62 +46,90 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def rarity_order(lines: DataFrame, width: int) -> Column:
-    """An array of COUNTERS classes from rare to frequent. Its size is fixed, whatever the corpus."""
+    """An array of COUNTERS classes from rare to frequent, in the highest byte of a number each.
+    Its size is fixed, whatever the corpus."""
     counter = F.pmod(shingle_at(F.col("words"), F.col("place"), width), F.lit(COUNTERS)).cast("int").alias("counter")
     places = lines.select(word_codes("line").alias("words")).select("words", F.explode(shingle_places(F.col("words"), width)).alias("place"))
     counts = dict(map(tuple, places.groupBy(counter).count().collect()))
     mean = max(sum(counts.values()) / COUNTERS, 1e-9)
-    classes = (min(int(4 * counts.get(i, 0) / mean), 127) for i in range(COUNTERS))
+    classes = (min(int(4 * counts.get(i, 0) / mean), 127) << 56 for i in range(COUNTERS))
     return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
 
 
-def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Lines (doc_id, at) whose shingle set has a Jaccard similarity of ``percent`` % or more with
-    an earlier line, in the order of doc_id and position. Lines without words repeat nothing."""
-    lines = text_lines(docs)
+def ranked_lines(lines: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each line's number of shingles, a digest of their set, and the rarest few of them in order."""
     order = rarity_order(lines, width)
     # One number holds a shingle's class and its code, so that sorting numbers sorts by rarity.
-    ranked = F.sort_array(F.array_distinct(F.transform(shingle_codes("line", width), lambda code: F.shiftleft(
-        F.get(order, F.pmod(code, F.lit(COUNTERS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(code, 8)))))
+    ranked = F.sort_array(F.array_distinct(F.transform(shingle_codes("line", width), lambda code: F.get(
+        order, code.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(code, 8)))))
     kept = F.expr(f"cast(n - ceil({percent} * n / 100) + 1 as int)")
-    tokens = (lines.select("doc_id", "at", ranked.alias("codes"))
-              .withColumn("n", F.size("codes"))
-              .select(F.struct("doc_id", "at").alias("id"), "n", F.xxhash64("codes").alias("digest"),
-                      F.slice("codes", 1, kept).alias("rare")))
-    table = ScratchTable(tokens)
-    tokens = table.rows
-    sets_of_lines = tokens.groupBy("digest", "n")
-    first = sets_of_lines.agg(F.min("id").alias("first"), F.count("*").alias("held")).where("held > 1")
-    copies = stored(tokens.select("id", "digest", "n").join(first, ["digest", "n"]).where("id <> first").select("id"))
-
-    # The rows of a token are brought together once, to find its first line and to join it to the others.
-    # Both need all columns, so that Spark can use one exchange for them.
-    single = (sets_of_lines.agg(F.min("id").alias("id"), F.first("rare").alias("rare"))
-              .select("id.doc_id", "id.at", "n", F.posexplode("rare").alias("place", "token")).repartition("token"))
-    line = F.struct("doc_id", "at", "n", "place")
-    leaders = (single.groupBy("token").agg(F.min(line).alias("leader"), F.max(line).alias("last"))
-               .where("leader < last").select("token", F.struct("leader.doc_id", "leader.at").alias("leader")))
-    members = stored(single.join(leaders, "token").select("token", F.struct("doc_id", "at").alias("id"), "n", "place", "leader"))
-    table.drop()
-    wanted = members.select("id.*").distinct()
-    sets = stored(lines.join(wanted, ["doc_id", "at"]).select(
-        F.struct("doc_id", "at").alias("id"), F.array_distinct(shingle_codes("line", width)).alias("codes")))
+    return (lines.select("doc_id", "at", ranked.alias("codes")).withColumn("n", F.size("codes"))
+            .select(F.struct("doc_id", "at").alias("id"), "n", F.xxhash64("codes").alias("digest"),
+                    F.slice("codes", 1, kept).alias("rare")))
+
+
+def sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the ``wanted`` lines (doc_id, at). Texts are joined whole, and split after it."""
+    places = wanted.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    # A list of one list gives the lines a name, so that a text is split once.
+    chosen = F.flatten(F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(
+        "places", lambda at: F.struct(at.alias("at"), F.get(lines, at).alias("line")))))
+    return (docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", F.inline(chosen)).where(F.trim("line") != "")
+            .select(F.struct("doc_id", "at").alias("id"), F.array_distinct(shingle_codes("line", width)).alias("codes")))
+
+
+def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Lines (doc_id, at) whose shingle set has a Jaccard similarity of ``percent`` % or more with
+    an earlier line, in the order of doc_id and position. Lines without words repeat nothing.
+
+    Every step is stored before the next one begins, and dropped when no later step reads it, so
+    that the disk never holds the data of more than one step and what it reads.
+    """
+    ranked = ScratchTable(ranked_lines(text_lines(docs), width, percent))
+    firsts = ScratchTable(ranked.rows.groupBy("digest", "n").agg(
+        F.min("id").alias("first"), F.first("rare").alias("rare"), F.count("*").alias("held")))
+    copies = ScratchTable(ranked.rows.select("id", "digest", "n").join(
+        firsts.rows.where("held > 1").select("digest", "n", "first"), ["digest", "n"]).where("id <> first").select("id"))
+    ranked.drop()
+
+    # Most tokens stand in one line only. The others are found first, from the tokens alone.
+    tokens = firsts.rows.select("first.doc_id", "first.at", "n", F.posexplode("rare").alias("place", "token"))
+    shared = ScratchTable(tokens.groupBy("token").count().where("count > 1").select("token"))
+    line, token = F.struct("doc_id", "at", "n", "place"), Window.partitionBy("token")
+    members = ScratchTable(
+        tokens.join(shared.rows, "token").select("token", line.alias("line"), F.min(line).over(token).alias("leader"))
+        .select("token", F.struct("line.doc_id", "line.at").alias("id"), "line.n", "line.place",
+                F.struct("leader.doc_id", "leader.at").alias("leader"), F.col("leader.n").alias("leader_n"),
+                F.col("leader.place").alias("leader_place")))
+    firsts.drop()
+    shared.drop()
+    sets = ScratchTable(sets_of(docs, members.rows.select("id.*").distinct(), width))
+
+    def possible(m: str, other_place: str) -> Column:
+        """Whether the lengths are close, and enough shingles follow the first shared one."""
+        return F.expr(f"100 * least(n, {m}) >= {percent} * greatest(n, {m}) and "
+                      f"{100 + percent} * least(n - place, {m} - {other_place}) >= {percent} * (n + {m})")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Those lines ``id`` of the pairs that reach the threshold with ``other``."""
         shared = F.size(F.array_intersect("codes", "other_codes"))
         total = F.size("codes") + F.size("other_codes")
-        return (pairs.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("codes").alias("other_codes")), "other")
+        return (pairs.distinct().join(sets.rows, "id")
+                .join(sets.rows.select(F.col("id").alias("other"), F.col("codes").alias("other_codes")), "other")
                 .where((100 + percent) * shared >= percent * total).select("id").distinct())
 
-    by_leader = stored(similar(members.where("id <> leader").select("id", F.col("leader").alias("other")).distinct()))
-    others = members.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("place").alias("other_place"))
-    room = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("other_place"))
-    rest = (members.where("id <> leader").join(by_leader, "id", "left_anti").join(others, "token")
-            .where("other < id and other <> leader")
-            .where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-            .where((100 + percent) * room >= percent * (F.col("n") + F.col("m"))).select("id", "other").distinct())
-    return copies.unionByName(by_leader).unionByName(similar(rest)).select("id.*").distinct()
+    followers = members.rows.where("id <> leader")
+    by_leader = ScratchTable(similar(followers.where(possible("leader_n", "leader_place")).select("id", F.col("leader").alias("other"))))
+    others = members.rows.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("place").alias("other_place"))
+    by_others = ScratchTable(similar(
+        followers.join(by_leader.rows, "id", "left_anti").join(others, "token").where("other < id and other <> leader")
+        .where(possible("m", "other_place")).select("id", "other")))
+    members.drop()
+    sets.drop()
+    found = stored(copies.rows.unionByName(by_leader.rows).unionByName(by_others.rows).select("id.*").distinct())
+    for table in (copies, by_leader, by_others):
+        table.drop()
+    return found
 
 
 def without_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -71,6 +71,40 @@ def test_line_dedup_removes_later_copies(spark):
     assert not without_repeated_lines(spark.createDataFrame([], COLUMNS)).count()
 
 
+def test_line_dedup_equals_comparing_all_lines(spark):
+    draw = random.Random(7)
+    pool = [words(draw.choice((3, 8, 20, 45)), 100 + i) for i in range(25)]
+
+    def changed_line():
+        line = list(draw.choice(pool))
+        for _ in range(draw.choice((0, 0, 1, 2))):
+            line[draw.choice((0, -1, draw.randrange(len(line))))] = f"new{draw.randrange(1000)}"
+        return " ".join(line)
+    texts = {i: [changed_line() if draw.random() < 0.9 else " " for _ in range(draw.randrange(1, 6))] for i in range(60)}
+    earlier, removed = [], dict.fromkeys(texts, 0)
+    for i, lines in texts.items():
+        for line in map(str.split, lines):
+            runs = {tuple(line[k:k + 5]) for k in range(max(len(line) - 4, 1))} if line else set()
+            removed[i] += bool(runs) and any(len(runs & other) >= 0.8 * len(runs | other) for other in earlier)
+            earlier.append(runs)
+    rows = [(i, "\n".join(lines), 0, "x") for i, lines in texts.items()]
+    kept = {r.doc_id: r.n_removed for r in without_repeated_lines(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert {i: removed[i] for i in kept} == kept and all(removed[i] for i in set(texts) - set(kept))
+    assert sum(removed.values()) > 50
+
+
+def test_line_dedup_leaves_only_the_places_of_lines_on_disk(spark):
+    def stored_bytes():
+        return sum(os.path.getsize(os.path.join(folder, file))
+                   for folder, _, files in os.walk(spark.conf.get("spark.checkpoint.dir")) for file in files)
+    lines = [words(60, 200 + i) for i in range(400)]
+    rows = [(i, " ".join([*lines[i % 400], f"end{i}"]), 0, "x") for i in range(800)]
+    before = stored_bytes()
+    found = without_repeated_lines(spark.createDataFrame(rows, COLUMNS))
+    assert stored_bytes() - before < sum(len(r[1]) for r in rows) / 4
+    assert found.count() == 400
+
+
 def test_contamination_finds_windows_and_short_items(spark, docs):
     base = words(120, 1)
     items = [(1, " ".join(base[5:17])), (2, "One"), (3, None), (None, "two"), (4, " ".join(base[5:17])), (5, " ".join(words(12, 9)))]
