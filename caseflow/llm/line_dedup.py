@@ -139,7 +139,8 @@ def without_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -
     stay goes altogether. Null, empty and blank texts stay as they are, as do texts without doc_id.
     A column n_removed of ``docs`` is replaced.
     """
-    removed = repeated_lines(docs, width, percent).groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
+    # Stored, so that its size is known: a small table is sent to the texts instead of shuffling them.
+    removed = stored(repeated_lines(docs, width, percent).groupBy("doc_id").agg(F.collect_list("at").alias("removed")))
     # The whole row is one column here, so that no name of ``docs`` can clash.
     rows = docs.select(F.col("doc_id"), F.struct("*").alias("row")).join(removed, "doc_id", "left")
     # A list of one list gives the lines a name, so that a text is split once.
