@@ -8,21 +8,23 @@ and go on from there, also in another process.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.functions.predicates import ERROR, IN_PROGRESS, ntz, prefix_match, success_code, sync_due
 from caseflow.functions.render import soap_envelope
 from caseflow.operators.delivery import outcome_label
-from caseflow.operators.relational import keyed_update
+from caseflow.operators.relational import keyed_update, latest_per_key
 from caseflow.plans import dispatch
 from caseflow.plans.dispatch import STATE_COLUMNS, SYNC_COLUMNS, current_cases
 from caseflow.plans.queue import decoded_messages
-from caseflow.plans.summary import selected_payloads
+from caseflow.plans.summary import coded_cases, noted_payloads, selected_payloads
 from caseflow.plans.worker import RESULT_COLUMNS, worker_pass
 from caseflow.sources import transport as tx
 from caseflow.sources.store import TableStore
@@ -122,41 +124,76 @@ def service_round(tables: CaseTables, store: TableStore, now: datetime, prefix:
 
 # --- replay of past months -------------------------------------------------------------------------
 
+ROWS_PER_BUCKET = 250_000
+
 def month_starts(first: datetime, last: datetime) -> list[datetime]:
     """The first of every month from ``first`` to ``last``, both included."""
     months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     return [datetime(m // 12, m % 12 + 1, 1) for m in months]
 
 
-def replay_pass(tables: CaseTables, store: TableStore, since: datetime | None, at: datetime) -> DataFrame:
-    """One pass of the replay: from the stored state, send what was due at ``at``, store the new state.
+@dataclass
+class ReplayTables:
+    """What the passes of a replay read, all in buckets by case."""
+
+    cases: DataFrame
+    notes: DataFrame
+    answers: DataFrame
+    buckets: int
+
+
+def replay_tables(tables: CaseTables, store: TableStore, passes: Sequence[datetime], prefix: str = "C") -> ReplayTables:
+    """Bring together once what belongs to a case, so that no pass has to shuffle it again.
+
+    Of the notes and answers of a case only the latest before each pass can count.
+    """
+    def first_pass(time: str) -> Column:
+        return reduce(add, [(F.col(time) > ntz(at)).cast("int") for at in passes])
+
+    # A task reads one bucket, so the number of buckets grows with the tables.
+    buckets = max(4, (tables.cases.count() + tables.tracking_notes.count()) // ROWS_PER_BUCKET)
+
+    def kept(name: str, rows: DataFrame, key: str) -> DataFrame:
+        return store.write_buckets(name, rows.repartition(buckets, key), key, buckets)
+
+    notes = tables.tracking_notes.where(F.col("created_at") <= ntz(passes[-1])).select(
+        "id", "voc_master_id", "detail", "created_at", first_pass("created_at").alias("pass"))
+    answers = tables.send_results.where((F.col("started_at") <= ntz(passes[-1])) & F.col("voc_master_id").isNotNull())
+    return ReplayTables(
+        kept("replay_cases", coded_cases(tables.cases.where(prefix_match("voc_no", prefix)), tables), "id"),
+        kept("replay_notes", latest_per_key(notes, ["voc_master_id", "pass"], [
+            F.col(name).desc() for name in ("created_at", "id", "detail")]).drop("pass"), "voc_master_id"),
+        kept("replay_answers", answers.groupBy(F.col("voc_master_id").alias("id"), first_pass("started_at").alias("pass"))
+             .agg(F.max(F.struct("started_at", "attempt_id", "http_status")).alias("news")).drop("pass"), "id"), buckets)
+
+
+def replay_pass(replay: ReplayTables, store: TableStore, state: DataFrame, since: datetime | None, at: datetime) -> DataFrame:
+    """One pass of the replay: from the stored ``state``, send what was due at ``at``, store the new state.
 
-    Only notes and answers up to ``at`` count. Answers that came after ``since``, the pass
-    before, are added to the latest one that the state keeps of each case, so that every pass
-    reads the answers of its own period only.
+    Only notes and answers up to ``at`` count. The answer that came after ``since``, the pass
+    before, is added to the latest one that the state keeps of each case.
     """
-    until = F.col("started_at") <= ntz(at)
-    period = tables.send_results.where(until if since is None else until & (F.col("started_at") > ntz(since)))
-    news = (period.where(F.col("voc_master_id").isNotNull()).groupBy(F.col("voc_master_id").alias("id"))
-            .agg(F.max(F.struct("started_at", "attempt_id", "http_status")).alias("news")))
+    started = F.col("news.started_at")
+    news = replay.answers.where(started <= ntz(at) if since is None else (started <= ntz(at)) & (started > ntz(since)))
     edited_at = F.when(F.col("updated_at") <= ntz(at), F.col("updated_at")).otherwise(F.col("created_at"))
     reason = F.when(F.col("created_at") <= ntz(at), F.when(F.col("sent_at").isNull(), "never_sent")
                     .when(F.col("outcome") == ERROR, "retry_error").when(F.col("sent_at") < edited_at, "edited"))
-    picked = store.write("replay_state", store.read("replay_state").join(news, on="id", how="left").select(
+    picked = store.write_buckets("replay_state", state.join(news, on="id", how="left").select(
         "id", "created_at", "updated_at", "outcome", "sent_at", F.greatest("answer", "news").alias("answer"),
-        reason.alias("reason")))
+        reason.alias("reason")), "id", replay.buckets)
 
-    due = picked.where(F.col("reason").isNotNull())
-    notes = tables.tracking_notes.where(F.col("created_at") <= ntz(at))
-    requests = selected_payloads(due.select("id"), tables, notes).join(due.select("id", "answer"), on="id").select(
+    due = picked.where(F.col("reason").isNotNull()).select("id", "answer")
+    notes = replay.notes.where(F.col("created_at") <= ntz(at)).join(
+        due.select(F.col("id").alias("voc_master_id")), on="voc_master_id", how="left_semi")
+    requests = noted_payloads(replay.cases.join(due.select("id"), on="id", how="left_semi"), notes).join(due, on="id").select(
         "id", soap_envelope(escape=True).alias("envelope"), F.concat_ws(":", "id", F.lit(at.isoformat())).alias("idempotency_key"),
         F.col("answer.http_status").alias(tx.RECORDED_STATUS), F.lit(None).cast("string").alias(tx.RECORDED_ERROR),
         ntz(at).alias(tx.RECORDED_FINISHED), F.col("answer").isNotNull().alias(tx.RECORDED_PRESENT))
-    answers = tx.deliver(requests, tx.RecordedReceiver(default_status=200), ["id"]).select(
-        "id", outcome_label().alias("now"), F.lit(True).alias("sent"))
-    return store.write("replay_state", picked.join(answers, on="id", how="left").select(
+    answers = store.write_buckets("replay_sends", tx.deliver(requests, tx.RecordedReceiver(default_status=200), ["id"]).select(
+        "id", outcome_label().alias("now"), F.lit(True).alias("sent")), "id", replay.buckets)
+    return store.write_buckets("replay_state", picked.join(answers, on="id", how="left").select(
         "id", "created_at", "updated_at", F.when(F.col("sent"), F.col("now")).otherwise(F.col("outcome")).alias("outcome"),
-        F.when(F.col("sent"), ntz(at)).otherwise(F.col("sent_at")).alias("sent_at"), "answer", "reason"))
+        F.when(F.col("sent"), ntz(at)).otherwise(F.col("sent_at")).alias("sent_at"), "answer", "reason"), "id", replay.buckets)
 
 
 def monthly_replay(tables: CaseTables, store: TableStore, passes: Sequence[datetime], prefix: str = "C") -> DataFrame:
@@ -165,12 +202,15 @@ def monthly_replay(tables: CaseTables, store: TableStore, passes: Sequence[datet
     All cases start unsent. A stopped replay can go on with ``replay_pass`` from the stored state.
     """
     nothing = F.lit(None)
-    store.write("replay_state", tables.cases.where(prefix_match("voc_no", prefix)).select(
+    replay = replay_tables(tables, store, passes, prefix)
+    state = store.write_buckets("replay_state", tables.cases.where(prefix_match("voc_no", prefix)).select(
         "id", "created_at", "updated_at", nothing.cast("string").alias("outcome"), nothing.cast("timestamp_ntz").alias("sent_at"),
-        nothing.cast("struct<started_at:timestamp_ntz,attempt_id:bigint,http_status:int>").alias("answer")))
-    sends = [replay_pass(tables, store, since, at).where(F.col("reason").isNotNull())
-             .select(F.col("sent_at").alias("pass_at"), "id", "reason", "outcome")
-             for since, at in zip([None, *passes], passes)]
+        nothing.cast("struct<started_at:timestamp_ntz,attempt_id:bigint,http_status:int>").alias("answer"))
+        .repartition(replay.buckets, "id"), "id", replay.buckets)
+    sends = []
+    for since, at in zip([None, *passes], passes):
+        state = replay_pass(replay, store, state, since, at)
+        sends.append(state.where(F.col("reason").isNotNull()).select(F.col("sent_at").alias("pass_at"), "id", "reason", "outcome"))
     return reduce(DataFrame.unionByName, sends)
 
 

@@ -120,12 +120,8 @@ def first_status_per_label(status_map: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["status_en"], [F.col("status_map_id").asc()])
 
 
-def case_payload_rows(cases: DataFrame, tables: CaseTables,
-                      tracking_notes: DataFrame | None = None) -> DataFrame:
-    """One payload row per case: lowest-id mapping and status rows, latest note.
-
-    Detail rows only repeat a case, so they play no part here.
-    """
+def coded_cases(cases: DataFrame, tables: CaseTables) -> DataFrame:
+    """Cases with partner code, description and partner status, from the lowest-id mapping and status rows."""
     mapping = (first_mapping_per_key(tables.taxonomy_map)).alias("_m")
     status = (first_status_per_label(tables.status_map))
     base = cases.select("id", "voc_no", "status", *CASE_TAXONOMY_KEYS)
@@ -135,10 +131,23 @@ def case_payload_rows(cases: DataFrame, tables: CaseTables,
         F.coalesce(F.col("_m.desc"), F.lit("")).alias("desc"))
     with_status = with_mapping.join(status, on=with_mapping["status"] == status["status_en"],
                                     how="left")
+    return with_status.select("id", "voc_no", "cc_code", "desc", "status", "cc_maping")
+
+
+def noted_payloads(coded: DataFrame, tracking_notes: DataFrame) -> DataFrame:
+    """Payload rows of ``coded_cases``: each with its latest note."""
+    return latest_note_join(coded, tracking_notes).select(
+        "id", "voc_no", "cc_code", "desc", "status", "cc_maping", "detail", F.col("note_created_at").alias("created_at"))
+
+
+def case_payload_rows(cases: DataFrame, tables: CaseTables,
+                      tracking_notes: DataFrame | None = None) -> DataFrame:
+    """One payload row per case: lowest-id mapping and status rows, latest note.
+
+    Detail rows only repeat a case, so they play no part here.
+    """
     notes = tracking_notes if tracking_notes is not None else tables.tracking_notes
-    with_note = latest_note_join(with_status, notes)
-    return with_note.select("id", "voc_no", "cc_code", "desc", "status", "cc_maping", "detail",
-                            F.col("note_created_at").alias("created_at"))
+    return noted_payloads(coded_cases(cases, tables), notes)
 
 
 def selected_payloads(ids: DataFrame, tables: CaseTables, tracking_notes: DataFrame | None = None) -> DataFrame:

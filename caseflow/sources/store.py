@@ -10,6 +10,7 @@ does not recompute, re-claim or re-send anything.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,20 @@ class TableStore:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_buckets(self, name: str, df: DataFrame, key: str, buckets: int = 32) -> DataFrame:
+        """As ``write``, with the rows in buckets by a hash of ``key``.
+
+        Frames that this returned join and group by their keys without a shuffle, if they have
+        as many buckets. Other readers find an ordinary table.
+        """
+        path = f"{self.path(name)}/version-{max(self._versions(name), default=0) + 1}"
+        # Only the catalog knows buckets. The entry is dropped again; the files are not its own and stay.
+        entry = f"buckets_{uuid.uuid4().hex}"
+        df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(entry)
+        rows = self.spark.table(entry)
+        self.spark.sql(f"DROP TABLE {entry}")
+        return rows
+
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")
         if partition_by:

@@ -127,6 +127,23 @@ def replayed(tables, passes):
     return rows
 
 
+def test_replay_passes_shuffle_nothing_that_is_kept_by_case(spark, scratch):
+    # Without broadcasts, as with tables too large for them.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = TableStore(spark, scratch)
+        rows = spark.range(100).selectExpr("cast(id as string) as id", "id as n")
+        left = store.write_buckets("left", rows, "id", buckets=4)
+        right = store.write_buckets("right", rows.withColumnRenamed("n", "m"), "id", buckets=4)
+        joined = left.join(right, "id", "left")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.where("n = m").count() == 100
+        assert store.read("left").count() == 100
+        assert not [t for t in spark.catalog.listTables() if t.name.startswith("buckets_")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_monthly_replay_equals_a_plain_one(spark, tables, scratch):
     passes = service.month_starts(datetime(2025, 11, 1), datetime(2026, 7, 1))
     assert len(passes) == 9 and passes[2] == datetime(2026, 1, 1)
