@@ -1,6 +1,6 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join on the five-word shingles of every line, in DataFrame functions only.
+An exact set-similarity join on the five-word shingles of every line.
 Shingles are ordered from rare to frequent, by counts over the whole corpus in hashed counters. Two
 lines that reach the threshold share one of the rarest few of each, their lengths are close, and the
 places of the shared shingle leave room for enough others; only such pairs are compared. Lines with
@@ -10,12 +10,20 @@ a rare shingle before any others, so that a passage found everywhere costs one c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.llm import words
+from caseflow.llm.ngram_join import COUNTERS, ngram_counters, rarity_classes
 from caseflow.llm.scratch import ScratchTable, stored
+from caseflow.llm.words import byte_table, list_column, mixed, shingles, slices
 
-COUNTERS = 1 << 16
+# Words of a line stand between spaces; any other white space belongs to them.
+BLANKS = byte_table({32})
 
 
 def word_codes(line: str) -> Column:
@@ -45,27 +53,48 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .where(F.trim("line") != ""))
 
 
-def rarity_order(lines: DataFrame, width: int) -> Column:
-    """An array of COUNTERS classes from rare to frequent, in the highest byte of a number each.
-    Its size is fixed, whatever the corpus."""
-    counter = F.pmod(shingle_at(F.col("words"), F.col("place"), width), F.lit(COUNTERS)).cast("int").alias("counter")
-    places = lines.select(word_codes("line").alias("words")).select("words", F.explode(shingle_places(F.col("words"), width)).alias("place"))
-    counts = dict(map(tuple, places.groupBy(counter).count().collect()))
-    mean = max(sum(counts.values()) / COUNTERS, 1e-9)
-    classes = (min(int(4 * counts.get(i, 0) / mean), 127) << 56 for i in range(COUNTERS))
-    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
+def rarest_first(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the codes of every line in place, repeated ones last; return the size and a digest of each set.
+
+    Lines with as many codes are the rows of one matrix, so that no line needs a step of its own.
+    """
+    counts = np.diff(bounds)
+    sizes, digests = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.uint64)
+    for count in np.unique(counts[counts > 0]):
+        lines = np.flatnonzero(counts == count)
+        places = bounds[lines][:, None] + np.arange(count)
+        sets = np.sort(codes[places], axis=1)
+        again = np.zeros(sets.shape, bool)
+        again[:, 1:] = sets[:, 1:] == sets[:, :-1]
+        sizes[lines] = count - again.sum(axis=1)
+        digests[lines] = np.where(again, np.uint64(0), mixed(sets)).sum(axis=1)
+        if again.any():
+            sets[again] = np.iinfo(np.uint64).max
+            sets.sort(axis=1)
+        codes[places] = sets
+    return sizes, digests
 
 
 def ranked_lines(lines: DataFrame, width: int, percent: int) -> DataFrame:
     """Each line's number of shingles, a digest of their set, and the rarest few of them in order."""
-    order = rarity_order(lines, width)
-    # One number holds a shingle's class and its code, so that sorting numbers sorts by rarity.
-    ranked = F.sort_array(F.array_distinct(F.transform(shingle_codes("line", width), lambda code: F.get(
-        order, code.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(code, 8)))))
-    kept = F.expr(f"cast(n - ceil({percent} * n / 100) + 1 as int)")
-    return (lines.select("doc_id", "at", ranked.alias("codes")).withColumn("n", F.size("codes"))
-            .select(F.struct("doc_id", "at").alias("id"), "n", F.xxhash64("codes").alias("digest"),
-                    F.slice("codes", 1, kept).alias("rare")))
+    texts = lines.select("doc_id", "at", F.lower("line").alias("text"))
+    classes = rarity_classes(ngram_counters(texts, width, BLANKS))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            codes, bounds = shingles(*words.word_codes(part.column("text"), BLANKS), width)
+            # One number holds a shingle's class and its code, so that sorting numbers sorts by rarity.
+            codes = classes[codes % COUNTERS] << np.uint64(56) | codes >> np.uint64(8)
+            sizes, digests = rarest_first(codes, bounds)
+            kept = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+            ends = np.cumsum(kept)
+            rare = codes[np.arange(kept.sum()) + np.repeat(bounds[:-1] - ends + kept, kept)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("at"), pa.array(sizes.astype(np.int32)), pa.array(digests.view(np.int64)),
+                 list_column(rare.view(np.int64), kept)], ["doc_id", "at", "n", "digest", "rare"])
+
+    return texts.mapInArrow(rank, "doc_id long, at int, n int, digest long, rare array<long>").select(
+        F.struct("doc_id", "at").alias("id"), "n", "digest", "rare")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:

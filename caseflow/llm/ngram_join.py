@@ -33,12 +33,12 @@ COUNTERS = 1 << 16
 CHUNK_SETS = 512
 
 
-def ngram_counters(docs: DataFrame, width: int) -> np.ndarray:
+def ngram_counters(docs: DataFrame, width: int, table: np.ndarray = SPACED) -> np.ndarray:
     """How often n-grams occur in the whole corpus, summed up in COUNTERS hashed counters."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for part in slices(batches):
-            codes, _ = shingles(*word_codes(part.column("text"), SPACED), width)
+            codes, _ = shingles(*word_codes(part.column("text"), table), width)
             total += np.bincount((codes % COUNTERS).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])

@@ -15,7 +15,7 @@ from caseflow.llm.chat_format import formatted_conversations
 from caseflow.llm.decontamination import contamination, decontaminated
 from caseflow.llm.embedding_dedup import near_vectors
 from caseflow.llm.license_scan import license_notices
-from caseflow.llm.line_dedup import without_repeated_lines
+from caseflow.llm.line_dedup import rarest_first, without_repeated_lines
 from caseflow.llm.ngram_join import similar_documents
 from caseflow.llm.substring_dedup import repeated_passages
 from caseflow.llm.toxicity import train, with_toxicity
@@ -71,6 +71,16 @@ def test_line_dedup_removes_later_copies(spark):
     assert not without_repeated_lines(spark.createDataFrame([], COLUMNS)).count()
 
 
+def test_line_sets_are_sorted_without_repeats():
+    lines = [[5, 3, 5, 1], [], [7], [1, 3, 5, 3], [2, 2, 2, 2], [9, 8]]
+    codes = np.array(sum(lines, []), np.uint64)
+    bounds = np.concatenate([[0], np.cumsum([len(line) for line in lines])])
+    sizes, digests = rarest_first(codes, bounds)
+    assert sizes.tolist() == [len(set(line)) for line in lines]
+    assert [codes[a:a + n].tolist() for a, n in zip(bounds, sizes)] == [sorted(set(line)) for line in lines]
+    assert digests[0] == digests[3] and len(set(digests.tolist())) == 5
+
+
 def test_line_dedup_equals_comparing_all_lines(spark):
     draw = random.Random(7)
     pool = [words(draw.choice((3, 8, 20, 45)), 100 + i) for i in range(25)]
