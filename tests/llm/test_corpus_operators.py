@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from caseflow.llm import byte_bpe
 from caseflow.llm.chat_format import formatted_conversations
@@ -17,6 +19,7 @@ from caseflow.llm.embedding_dedup import near_vectors
 from caseflow.llm.license_scan import license_notices
 from caseflow.llm.line_dedup import rarest_first, without_repeated_lines
 from caseflow.llm.ngram_join import similar_documents
+from caseflow.llm.scratch import ScratchTable
 from caseflow.llm.substring_dedup import repeated_passages
 from caseflow.llm.toxicity import train, with_toxicity
 from caseflow.llm.url_filter import judged_pages
@@ -115,6 +118,21 @@ def test_line_dedup_leaves_only_the_places_of_lines_on_disk(spark):
     assert found.count() == 400
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs())
+
+    def shuffle_files():
+        return {file for top in folders for _, _, files in os.walk(top.getPath()) for file in files if file.startswith("shuffle_")}
+    before = shuffle_files()
+    table = ScratchTable(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count())
+    end = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.rows.count() == 100
+    table.drop()
+
+
 def test_contamination_finds_windows_and_short_items(spark, docs):
     base = words(120, 1)
     items = [(1, " ".join(base[5:17])), (2, "One"), (3, None), (None, "two"), (4, " ".join(base[5:17])), (5, " ".join(words(12, 9)))]
